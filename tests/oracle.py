@@ -63,12 +63,15 @@ def spark_rows(df, digits: int = 6) -> list[tuple]:
 def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     cols = list(rel.columns)
+    types = [str(t) for t in rel.types]
     rows = rel.fetchall()
     out = []
     for row in rows:
         vals = []
-        for x in row:
-            if isinstance(x, dict) and set(x) == {"key", "value"}:
+        for x, t in zip(row, types):
+            if isinstance(x, dict) and t.upper().startswith("STRUCT"):
+                x = tuple(x.values())
+            elif isinstance(x, dict) and set(x) == {"key", "value"}:
                 x = dict(zip(x["key"], x["value"]))
             vals.append(_norm(x, digits))
         out.append(tuple(vals))
