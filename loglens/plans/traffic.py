@@ -52,7 +52,7 @@ FROM e
 """
 
 CAMERA_WINDOWS_SQL_TEMPLATE = DECODED_EVENTS_SQL + """
-, v AS (SELECT *, epoch({time})::BIGINT AS t FROM e WHERE camera_id IS NOT NULL AND speed IS NOT NULL AND event_time IS NOT NULL),
+, v AS (SELECT *, CAST(floor(epoch({time})) AS BIGINT) AS t FROM e WHERE camera_id IS NOT NULL AND speed IS NOT NULL AND event_time IS NOT NULL),
 w AS (SELECT camera_id, speed, (t // 10) * 10 AS s FROM v
       UNION ALL SELECT camera_id, speed, (t // 10) * 10 - 10 AS s FROM v)
 SELECT to_timestamp(s) AS window_start, to_timestamp(s + 20) AS window_end, camera_id,
@@ -65,7 +65,7 @@ CAMERA_SPEED_WINDOWS_SQL = CAMERA_WINDOWS_SQL_TEMPLATE.replace("{time}", "event_
 CAMERA_ARRIVAL_WINDOWS_SQL = CAMERA_WINDOWS_SQL_TEMPLATE.replace("{time}", "ts")
 
 CAMERA_MINUTE_STORE_SQL = DECODED_EVENTS_SQL + """
-, v AS (SELECT *, epoch(event_time)::BIGINT AS t FROM e WHERE camera_id IS NOT NULL AND speed IS NOT NULL AND event_time IS NOT NULL),
+, v AS (SELECT *, CAST(floor(epoch(event_time)) AS BIGINT) AS t FROM e WHERE camera_id IS NOT NULL AND speed IS NOT NULL AND event_time IS NOT NULL),
 w AS (SELECT camera_id, speed, (t // 10) * 10 AS s FROM v
       UNION ALL SELECT camera_id, speed, (t // 10) * 10 - 10 AS s FROM v),
 agg AS (SELECT s + 20 AS e_end, camera_id, CAST(sum(speed) AS BIGINT) AS speed_sum, count(*) AS n FROM w GROUP BY s, camera_id),
