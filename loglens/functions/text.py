@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 BOM = "﻿"
 
 
-def _quote(sep: str) -> str:
-    """A Java regular expression matching ``sep`` literally."""
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
+def _literal_pattern(sep: str) -> str:
+    """A regular expression matching ``sep`` literally.
+
+    One-character separators are written so that Java's ``String.split`` takes its
+    non-regex fast path.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
     return "\\Q" + sep + "\\E"
 
 
 def strip_bom(col: Column) -> Column:
     """Removes one leading byte-order mark (U+FEFF)."""
-    return F.regexp_replace(col, "^" + BOM, "")
+    return F.when(col.startswith(BOM), F.substring(col, 2, 2147483647)).otherwise(col)
 
 
 def split_fields(col: Column, sep: str) -> Column:
@@ -24,11 +33,14 @@ def split_fields(col: Column, sep: str) -> Column:
     Empty pieces before or between separators are kept; a text that is empty as given yields
     one empty field, and a non-empty text made only of separators yields none.
     """
-    stripped = F.regexp_replace(col, "(?:" + _quote(sep) + ")+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(col, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(col, "(?:" + _literal_pattern(sep) + ")+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, _quote(sep)))
+        .otherwise(F.split(stripped, _literal_pattern(sep)))
     )
 
 
