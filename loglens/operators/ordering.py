@@ -38,9 +38,7 @@ def with_position(
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    sizes = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
-    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
@@ -86,3 +84,23 @@ def first_by(df: DataFrame, group: Sequence[str], best: Sequence[Column], keep:
     fields = [c.alias(f"_k{i}") for i, c in enumerate(best)] + [F.col(c).alias(c) for c in keep]
     winner = F.min(F.struct(*fields)).alias("_w")
     return df.groupBy(*group).agg(winner).select(*group, *[F.col("_w")[c].alias(c) for c in keep])
+
+
+def with_group_position(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnLike],
+    name: str = "pos",
+    start: int = 0,
+) -> DataFrame:
+    """Numbers rows within each group in ``order``, starting at ``start``.
+
+    Unlike a window partitioned by the group, no group has to fit in one task: rows are
+    numbered globally in ``(group, order)`` order, where range partitioning spreads a large
+    group over several tasks, and each row subtracts its group's first number. The group
+    starts are one row per group, aggregated map-side before they are joined back.
+    """
+    numbered = with_position(df, [*[F.col(g) for g in group], *_cols(order)], "_gpos")
+    starts = numbered.groupBy(*group).agg(F.min("_gpos").alias("_start"))
+    joined = numbered.join(starts, list(group))
+    return joined.withColumn(name, (F.col("_gpos") - F.col("_start") + start)).drop("_gpos", "_start")

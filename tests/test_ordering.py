@@ -25,3 +25,24 @@ def test_top_k_and_groups(spark):
     assert sorted((r.g, r.rank, r.v) for r in top) == [("a", 1, 4), ("a", 2, 3), ("b", 1, 4), ("b", 2, 3)]
     best = first_by(df, ["g"], [-F.col("v")], ["v"]).collect()
     assert sorted((r.g, r.v) for r in best) == [("a", 4), ("b", 4)]
+
+
+def test_group_positions_match_python(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b"]), i, rng.randrange(50)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, id long, x long")
+    from loglens.operators.ordering import with_group_position
+    got = {(r.g, r.id): r.pos for r in with_group_position(df, ["g"], ["x", "id"], "pos").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))):
+            expected[(g, r[1])] = i
+    assert got == expected
+
+
+def test_position_input_is_computed_once(spark):
+    df = spark.range(1000).select((F.col("id") % 37).alias("k"), F.col("id"))
+    w = with_position(df.groupBy("k").agg(F.sum("id").alias("s")), ["s", "k"])
+    w.collect()
+    plan = w._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
