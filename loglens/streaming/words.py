@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions.text import space_tokens
 from loglens.session import scratch_path
 from loglens.streaming import sinks
-from loglens.streaming.sources import folder_stream, table_stream
+from loglens.streaming.sources import read_event_bodies, table_stream
 
 
 def word_stream(lines: DataFrame, col: str = "line", time_col: str | None = "arrived") -> DataFrame:
@@ -81,15 +81,10 @@ def micro_batch_word_count(spark: SparkSession, base: str, checkpoint: str | Non
     return out.select("window_start", "word", "n")
 
 
-# Log-collector events: headers and a byte body.
-EVENT_SCHEMA = "headers map<string,string>, body binary"
-
-
 def collector_word_count(spark: SparkSession, events_dir: str, checkpoint: str | None = None, output: str | None = None,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """``(word, n)`` over log-collector events landing in ``events_dir`` as Parquet files;
     bodies are bytes, decoded as UTF-8 before tokenising."""
-    events = folder_stream(spark, events_dir, EVENT_SCHEMA, "parquet", max_files_per_trigger)
-    lines = events.select(F.decode(F.col("body"), "UTF-8").alias("line"))
-    words = word_stream(lines, time_col=None)
+    lines = read_event_bodies(spark, events_dir, max_files_per_trigger)
+    words = word_stream(lines, "value", time_col=None)
     return _run_upsert(spark, running_counts(words), ["word"], "collector-words", checkpoint, output, trigger)
