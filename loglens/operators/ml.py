@@ -62,14 +62,15 @@ def train_logistic(
     step: float = 0.1,
     fraction: float = 1.0,
     seed: int = 0,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """``(idx, weight)`` after ``iterations`` rounds of gradient descent from zero.
 
     Round t moves every weight by ``-step / sqrt(t) * mean((sigmoid(w . x) - y) * x)`` over
     the round's samples. With ``fraction < 1`` each round uses the samples whose seeded hash
     of ``(seed, t, sample_id)`` falls under ``fraction``: a repeatable subset of about that
-    share. No intercept or penalty; every round runs.
+    share. No intercept or penalty; every round runs. The weights (one row per feature) are
+    checkpointed every ``checkpoint_every`` rounds, which keeps each round's plan short.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
@@ -84,6 +85,8 @@ def train_logistic(
         .persist()
     )
     weights = dictionary.select("idx", F.lit(0.0).alias("w"))
+    # With every sample in every round the mean's denominator is one count for all rounds.
+    total = float(samples.count()) if fraction >= 1.0 else None
     for t in range(1, iterations + 1):
         if fraction < 1.0:
             draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.col("sample_id")), F.lit(1_000_000))
@@ -92,9 +95,9 @@ def train_logistic(
             used_pairs = pairs.filter(chosen)
         else:
             used, used_pairs = samples, pairs
-        # Number of samples in the round, as a scalar subquery; samples without features
-        # count here although they add nothing to any gradient.
-        n = used.select(F.count(F.lit(1)).cast("double")).scalar()
+        # Number of samples in the round (samples without features count here although they
+        # add nothing to any gradient); for sampled rounds a scalar subquery.
+        n = F.lit(total) if total is not None else used.select(F.count(F.lit(1)).cast("double")).scalar()
         margins = used_pairs.join(weights, "idx").groupBy("sample_id", "label").agg(F.sum("w").alias("m"))
         errors = margins.select("sample_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("label")).alias("e"))
         grads = used_pairs.join(errors, "sample_id").groupBy("idx").agg(F.sum("e").alias("g"))
