@@ -45,7 +45,7 @@ JOBS = {
         logins.drop_blocked_logins, logins.blocked_login_counts, logins.lowercase_login_lines,
         logins.parse_ratings, logins.register_text_functions,
         traffic.decode_camera_events, traffic.camera_event_publish,
-        word_streams.running_word_count, word_streams.sliding_word_count, word_streams.micro_batch_word_count,
+        word_streams.running_word_count, word_streams.batch_word_count, word_streams.sliding_word_count, word_streams.micro_batch_word_count,
         login_streams.blocklist_login_stream, traffic_streams.camera_speed_windows,
         traffic_streams.camera_arrival_windows, traffic_streams.camera_minute_store,
         orders.order_product_join,

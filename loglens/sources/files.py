@@ -56,31 +56,28 @@ def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
     for batch in batches:
-        for root, folder in zip(batch["root"], batch["folder"]):
+        for root, folder, deep in zip(batch["root"], batch["folder"], batch["recursive"]):
             filesystem, _ = _fs_and_path(root)
-            infos = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
+            infos = filesystem.get_file_info(fs.FileSelector(folder, recursive=bool(deep)))
             yield _file_rows(root, infos)
 
 
 def file_inventory(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """``(path, name, length, modified)`` for every regular file below ``root``.
 
-    Empty files are included; folders are not.
+    Empty files are included; folders are not. The driver only reads the names of the
+    root's subfolders; one task lists the root's own files and one task lists each
+    subfolder recursively.
     """
     from pyarrow import fs
 
     filesystem, base = _fs_and_path(root)
-    top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-    here = _file_rows(root, top)
-    top_files = spark.createDataFrame(here, INVENTORY_SCHEMA) if len(here) else spark.createDataFrame([], INVENTORY_SCHEMA)
-    if not recursive:
-        return top_files
-    folders = [i.path for i in top if i.type == fs.FileType.Directory]
-    if not folders:
-        return top_files
-    listing = spark.createDataFrame([(root, f) for f in folders], "root string, folder string")
-    nested = listing.repartition(len(folders)).mapInPandas(_list_folders, INVENTORY_SCHEMA)
-    return top_files.unionByName(nested)
+    tasks = [(root, base, False)]
+    if recursive:
+        top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+        tasks += [(root, i.path, True) for i in top if i.type == fs.FileType.Directory]
+    listing = spark.createDataFrame(tasks, "root string, folder string, recursive boolean")
+    return listing.repartition(len(tasks)).mapInPandas(_list_folders, INVENTORY_SCHEMA)
 
 
 def ingest_files(spark: SparkSession, root: str, family: str = "file", qualifier: str = "content") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loglens.functions.text import space_tokens
 from loglens.session import scratch_path
@@ -88,3 +89,22 @@ def collector_word_count(spark: SparkSession, events_dir: str, checkpoint: str |
     lines = read_event_bodies(spark, events_dir, max_files_per_trigger)
     words = word_stream(lines, "value", time_col=None)
     return _run_upsert(spark, running_counts(words), ["word"], "collector-words", checkpoint, output, trigger)
+
+
+def batch_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
+                     interval: str = "3 seconds", trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """``(batch_id, word, n)``: counts within each micro-batch, with no state across batches.
+
+    This is the per-interval count of a processing-time stream: each micro-batch (one every
+    ``interval`` when started with ``trigger={"processingTime": interval}``; by default the
+    stream runs over the available input and stops) is counted on its own. Replayed batches
+    overwrite their own output folder.
+    """
+    lines = _words_channel(spark, base, max_files_per_trigger)
+    checkpoint = checkpoint or scratch_path(spark, "batch-words-checkpoint")
+    output = output or scratch_path(spark, "batch-words-output")
+    counts = sinks.batch_folder_writer(output, lambda batch: running_counts(word_stream(batch, time_col=None)))
+    sinks.run(sinks.start(lines, checkpoint, "append", counts, trigger=trigger))
+    schema = StructType([StructField("word", StringType()), StructField("n", LongType(), False)])
+    return sinks.read_batches(spark, output, schema).select("batch_id", "word", "n")

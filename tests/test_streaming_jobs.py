@@ -86,3 +86,14 @@ def test_minute_store_replay_gives_same_store(spark, pieces, workdir):
     oracle.assert_same(final, con, traffic.CAMERA_MINUTE_STORE_SQL)
     again = traffic_streams.read_minute_store(spark, store)
     assert _rows(again) == _rows(final)
+
+
+def test_batch_counts_add_up_to_the_total(spark, pieces, workdir):
+    from pyspark.sql import functions as F
+    data = os.path.join(workdir, "in")
+    _land(pieces, data, 4)
+    per_batch = word_streams.batch_word_count(spark, data, max_files_per_trigger=1)
+    assert per_batch.select("batch_id").distinct().count() == 4
+    summed = per_batch.groupBy("word").agg(F.sum("n").alias("n"))
+    batch = word_ops.word_count(login_plans.channel_lines(spark, data, "words"))
+    assert _rows(summed) == _rows(batch.select("word", "n"))
