@@ -97,3 +97,16 @@ def test_batch_counts_add_up_to_the_total(spark, pieces, workdir):
     summed = per_batch.groupBy("word").agg(F.sum("n").alias("n"))
     batch = word_ops.word_count(login_plans.channel_lines(spark, data, "words"))
     assert _rows(summed) == _rows(batch.select("word", "n"))
+
+
+def test_running_count_with_rocksdb_state(spark, pieces, workdir):
+    from loglens.streaming import sinks
+    data = os.path.join(workdir, "in")
+    _land(pieces, data, 2)
+    sinks.use_rocksdb_state(spark)
+    try:
+        got = word_streams.running_word_count(spark, data, max_files_per_trigger=1)
+        batch = word_ops.word_count(login_plans.channel_lines(spark, data, "words"))
+        assert _rows(got.select("word", "n")) == _rows(batch.select("word", "n"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
