@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.ordering import sorted_collect
 from loglens.session import checkpoint_root
 
 
@@ -23,10 +24,13 @@ def parse_adjacency(lines: DataFrame, col: str = "line") -> DataFrame:
 
 
 def invert_friends(edges: DataFrame) -> DataFrame:
-    """``(friend, persons, n)``: everyone listing each friend, sorted, repeats kept."""
-    return edges.groupBy("friend").agg(
-        F.sort_array(F.collect_list("person")).alias("persons"), F.count(F.lit(1)).alias("n")
-    )
+    """``(friend, persons, n)``: everyone listing each friend, sorted, repeats kept.
+
+    The sort is split over range partitions of ``(friend, person)``, so a hub listed by a
+    large share of persons is sorted by several tasks; only its final array is assembled
+    in one place.
+    """
+    return sorted_collect(edges, "friend", "person", "persons", "n")
 
 
 def pagerank(

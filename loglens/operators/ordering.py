@@ -104,3 +104,60 @@ def with_group_position(
     starts = numbered.groupBy(*group).agg(F.min("_gpos").alias("_start"))
     joined = numbered.join(starts, list(group))
     return joined.withColumn(name, (F.col("_gpos") - F.col("_start") + start)).drop("_gpos", "_start")
+
+
+def _spread(df: DataFrame, key: str, order: Sequence[ColumnLike], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on ``(key, *order)`` and tagged with their partition number.
+
+    Every row of partition p precedes every row of partition p + 1 in that order, so a
+    large key spans several consecutive partitions.
+    """
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, F.col(key), *_cols(order))
+    return ranged.withColumn("_part", F.spark_partition_id())
+
+
+def ordered_concat(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order: Sequence[str],
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``(key, out)``: the non-null ``value``s of each key concatenated in ``order``.
+
+    Two levels, so no key's rows are sorted in one task: each range partition concatenates
+    its share of a key in order, then the (at most one per partition) pieces of a key are
+    joined in partition order.
+    """
+    order_sql = ", ".join(f"`{c}`" for c in order)
+    spread = _spread(df.filter(F.col(value).isNotNull()), key, [F.col(c) for c in order], num_partitions)
+    pieces = spread.groupBy(key, "_part").agg(
+        F.expr(f"listagg(`{value}`, '') WITHIN GROUP (ORDER BY {order_sql})").alias("_piece")
+    )
+    whole = F.expr("listagg(_piece, '') WITHIN GROUP (ORDER BY _part)")
+    return pieces.groupBy(key).agg(whole.alias(out))
+
+
+def sorted_collect(
+    df: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    count: str | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``(key, out[, count])``: every value of each key in ascending order, repeats kept.
+
+    The sort runs per range partition of ``(key, value)``; the sorted pieces are then
+    joined in partition order.
+    """
+    spread = _spread(df, key, [F.col(value)], num_partitions)
+    pieces = spread.groupBy(key, "_part").agg(F.sort_array(F.collect_list(value)).alias("_piece"))
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("_part"), F.col("_piece"))))
+    merged = pieces.groupBy(key).agg(ordered.alias("_pieces"))
+    result = merged.select(key, F.flatten(F.transform("_pieces", lambda p: p["_piece"])).alias(out))
+    if count:
+        result = result.withColumn(count, F.size(out).cast("bigint"))
+    return result

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.net import url_host
-from loglens.operators.ordering import top_n_per_group
+from loglens.operators.ordering import ordered_concat, top_n_per_group
 
 
 def add_url_host(df: DataFrame, url: str = "url", out: str = "host") -> DataFrame:
@@ -29,15 +29,13 @@ def top_urls_per_host(log: DataFrame, n: int = 3) -> DataFrame:
     return top.select("host", "rank", "url", "hits")
 
 
-def concat_by_key(df: DataFrame, key: str, value: str, order: list[str]) -> DataFrame:
-    """Concatenates ``value`` per ``key`` with no separator, in ``order``.
+def concat_by_key(df: DataFrame, key: str, value: str, order: list[str], out: str = "trail") -> DataFrame:
+    """Concatenates the non-null ``value``s of each ``key`` with no separator, in ``order``.
 
-    One output string per key is inherent to the result, so a key's values meet in one
-    task; the ordered aggregate sorts them there.
+    The ordering work is split over range partitions (see ``ordered_concat``), so a visitor
+    with a large share of the requests is not sorted in one task.
     """
-    order_sql = ", ".join(f"`{c}`" for c in order)
-    agg = F.expr(f"listagg(`{value}`, '') WITHIN GROUP (ORDER BY {order_sql})")
-    return df.filter(F.col(value).isNotNull()).groupBy(key).agg(agg.alias("trail"))
+    return ordered_concat(df, key, value, order, out)
 
 
 def distinct_hosts(log: DataFrame, url: str = "url") -> DataFrame:

@@ -46,3 +46,21 @@ def test_position_input_is_computed_once(spark):
     w.collect()
     plan = w._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_two_level_concat_and_collect(spark, parts):
+    from loglens.operators.ordering import ordered_concat, sorted_collect
+    rng = random.Random(parts)
+    rows = [(rng.choice(["hot"] * 6 + ["a", "b"]), rng.randrange(30), rng.choice(["x", "y", "zz", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = {r.k: r.s for r in ordered_concat(df, "k", "v", ["t", "v"], "s", parts).collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        vals = sorted((t, v) for kk, t, v in rows if kk == k and v is not None)
+        if vals:
+            expected[k] = "".join(v for _, v in vals)
+    assert got == expected
+    coll = {r.k: (list(r.vs), r.n) for r in sorted_collect(df.filter("v IS NOT NULL"), "k", "v", "vs", "n", parts).collect()}
+    assert coll == {k: (sorted(v for kk, _, v in rows if kk == k and v is not None),
+                        sum(1 for kk, _, v in rows if kk == k and v is not None)) for k in expected}
