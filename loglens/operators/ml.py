@@ -103,7 +103,8 @@ def train_logistic(
         grads = used_pairs.join(errors, "sample_id").groupBy("idx").agg(F.sum("e").alias("g"))
         rate = step / (t ** 0.5)
         weights = weights.join(grads, "idx", "left").select(
-            "idx", (F.col("w") - F.lit(rate) * F.coalesce(F.col("g"), F.lit(0.0)) / n).alias("w")
+            # A round without samples has no gradient; the floor of 1 only avoids 0 / 0.
+            "idx", (F.col("w") - F.lit(rate) * F.coalesce(F.col("g"), F.lit(0.0)) / F.greatest(n, F.lit(1.0))).alias("w")
         )
         if checkpoint_every and t % checkpoint_every == 0 and t < iterations:
             weights = weights.checkpoint(eager=True)

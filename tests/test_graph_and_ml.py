@@ -82,3 +82,12 @@ def test_sampled_training_is_repeatable(spark):
     c = {r.idx: r.weight for r in ml.train_logistic(encoded, dictionary, fraction=0.1, seed=4).collect()}
     assert a == b and a != c
     assert encoded.select(F.count("*")).first()[0] == 300
+
+
+def test_sampled_round_without_samples_keeps_weights(spark):
+    lines = ["1\ta", "-1\tb"]
+    samples = ml.parse_samples(spark.createDataFrame([(x,) for x in lines], "line string"))
+    dictionary = ml.feature_dictionary(samples)
+    encoded = ml.encode_samples(samples, dictionary)
+    weights = ml.train_logistic(encoded, dictionary, iterations=3, fraction=0.000001, seed=1).collect()
+    assert sorted((r.idx, r.weight) for r in weights) == [(0, 0.0), (1, 0.0)]
