@@ -55,7 +55,7 @@ CAMERA_WINDOWS_SQL_TEMPLATE = DECODED_EVENTS_SQL + """
 , v AS (SELECT *, CAST(floor(epoch({time})) AS BIGINT) AS t FROM e WHERE camera_id IS NOT NULL AND speed IS NOT NULL AND event_time IS NOT NULL),
 w AS (SELECT camera_id, speed, (t // 10) * 10 AS s FROM v
       UNION ALL SELECT camera_id, speed, (t // 10) * 10 - 10 AS s FROM v)
-SELECT to_timestamp(s) AS window_start, to_timestamp(s + 20) AS window_end, camera_id,
+SELECT make_timestamp(CAST(s AS BIGINT) * 1000000) AS window_start, make_timestamp(CAST(s + 20 AS BIGINT) * 1000000) AS window_end, camera_id,
        CAST(sum(speed) AS BIGINT) AS speed_sum, count(*) AS n, sum(speed) / count(*) AS speed_avg
 FROM w GROUP BY s, camera_id
 """

@@ -111,7 +111,7 @@ IP_NUM_SQL_EXPR = """CASE WHEN regexp_full_match(client_ip, '[0-9]+\\.[0-9]+\\.[
   THEN TRY_CAST(string_split(client_ip, '.')[1] AS BIGINT) * 16777216 + TRY_CAST(string_split(client_ip, '.')[2] AS BIGINT) * 65536
      + TRY_CAST(string_split(client_ip, '.')[3] AS BIGINT) * 256 + TRY_CAST(string_split(client_ip, '.')[4] AS BIGINT) END"""
 
-URL_HOSTS_SQL = f"SELECT ts, visitor, url, {URL_HOST_SQL_EXPR} AS host FROM access_log"
+URL_HOSTS_SQL = f"SELECT ts AT TIME ZONE 'UTC' AS ts, visitor, url, {URL_HOST_SQL_EXPR} AS host FROM access_log"
 
 URL_HITS_SQL = f"""
 SELECT url, {URL_HOST_SQL_EXPR} AS host, count(*) AS hits FROM access_log WHERE url IS NOT NULL GROUP BY url
@@ -137,14 +137,14 @@ DISTINCT_HOSTS_SQL = f"""
 SELECT DISTINCT {URL_HOST_SQL_EXPR} AS host FROM access_log WHERE {URL_HOST_SQL_EXPR} IS NOT NULL
 """
 
-IP_NUMBERS_SQL = f"SELECT ts, client_ip, {IP_NUM_SQL_EXPR} AS ip_num FROM access_log"
+IP_NUMBERS_SQL = f"SELECT ts AT TIME ZONE 'UTC' AS ts, client_ip, {IP_NUM_SQL_EXPR} AS ip_num FROM access_log"
 
 LOCATED_SQL = f"""
 WITH req AS (SELECT *, {IP_NUM_SQL_EXPR} AS ip_num FROM access_log),
 located AS (SELECT req.*, r.province FROM req JOIN ip_ranges r ON req.ip_num BETWEEN r.lo AND r.hi)
 """
 
-IP_PROVINCE_LOOKUP_SQL = LOCATED_SQL + "SELECT ts, client_ip, ip_num, province FROM located"
+IP_PROVINCE_LOOKUP_SQL = LOCATED_SQL + "SELECT ts AT TIME ZONE 'UTC' AS ts, client_ip, ip_num, province FROM located"
 
 TOP_PROVINCES_SQL = LOCATED_SQL + """
 , c AS (SELECT province, count(*) AS requests FROM located GROUP BY province)
@@ -164,8 +164,8 @@ WHERE {URL_HOST_SQL_EXPR} IS NOT NULL GROUP BY 1, 2
 
 UNLOCATED_REQUESTS_SQL = f"""
 WITH req AS (SELECT *, {IP_NUM_SQL_EXPR} AS ip_num FROM access_log)
-SELECT ts, client_ip, visitor, 'invalid' AS reason FROM req WHERE ip_num IS NULL
+SELECT ts AT TIME ZONE 'UTC' AS ts, client_ip, visitor, 'invalid' AS reason FROM req WHERE ip_num IS NULL
 UNION ALL
-SELECT ts, client_ip, visitor, 'no_range' AS reason FROM req
+SELECT ts AT TIME ZONE 'UTC' AS ts, client_ip, visitor, 'no_range' AS reason FROM req
 WHERE ip_num IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ip_ranges r WHERE req.ip_num BETWEEN r.lo AND r.hi)
 """

@@ -65,10 +65,10 @@ SELECT word, n AS n_est FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 SLIDING_WORD_COUNT_SQL = WORD_TOKENS_SQL + """
 , t AS (SELECT word, (CAST(floor(epoch(arrived)) AS BIGINT) // 10) * 10 AS b FROM words),
 w AS (SELECT word, b AS s FROM t UNION ALL SELECT word, b - 10 FROM t UNION ALL SELECT word, b - 20 FROM t)
-SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, word, count(*) AS n FROM w GROUP BY s, word
+SELECT make_timestamp(CAST(s AS BIGINT) * 1000000) AS window_start, make_timestamp(CAST(s + 30 AS BIGINT) * 1000000) AS window_end, word, count(*) AS n FROM w GROUP BY s, word
 """
 
 MICRO_BATCH_WORD_COUNT_SQL = WORD_TOKENS_SQL + """
-SELECT to_timestamp((CAST(floor(epoch(arrived)) AS BIGINT) // 3) * 3) AS window_start, word, count(*) AS n
+SELECT make_timestamp(((CAST(floor(epoch(arrived)) AS BIGINT) // 3) * 3) * 1000000) AS window_start, word, count(*) AS n
 FROM words GROUP BY 1, word
 """
