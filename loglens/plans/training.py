@@ -66,7 +66,7 @@ dict AS (SELECT feature, CAST(row_number() OVER (ORDER BY feature) - 1 AS INTEGE
 FEATURE_DICTIONARY_SQL = SAMPLE_NAMES_SQL + "SELECT feature, idx FROM dict"
 
 ENCODE_SAMPLES_SQL = SAMPLE_NAMES_SQL + """
-SELECT CASE WHEN s.raw_label = '1' THEN 1.0 ELSE 0.0 END AS label,
+SELECT CAST(CASE WHEN s.raw_label = '1' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
        coalesce((SELECT list(DISTINCT d.idx ORDER BY d.idx) FROM names n JOIN dict d ON n.feature = d.feature WHERE n.sid = s.sid),
                 []::INTEGER[]) AS indices
 FROM s WHERE s.raw_label IN ('-1', '1')
