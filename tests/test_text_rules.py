@@ -1,5 +1,7 @@
 """Tokenising and line-parsing rules on small made-up lines."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loglens.functions.text import BOM, second_token, space_tokens, split_fields
@@ -69,3 +71,48 @@ def test_word_count_and_positions(spark):
     assert counts == {"b": 2, "a": 1, "": 2}
     ranked = [(r.pos, r.word, r.n) for r in words.words_by_frequency(df).orderBy("pos").collect()]
     assert ranked == [(1, "", 2), (2, "b", 2), (3, "a", 1)]
+
+
+def _tokens_model(line):
+    if line == "":
+        return [""]
+    stripped = line.rstrip(" ")
+    return [] if stripped == "" else stripped.split(" ")
+
+
+def _usage_model(line):
+    if line.startswith(BOM):
+        line = line[1:]
+    fields = line.split("\t")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if line == "":
+        fields = [""]
+    if len(fields) < 5:
+        return None
+    up, down = fields[-3], fields[-2]
+    ok = all(x and all(c in "0123456789" for c in x) and int(x) < 2**63 for x in (up, down))
+    return (fields[1], int(up), int(down)) if ok else None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=[" ", "a", "\t", "é", "1"], max_size=12), min_size=1, max_size=20))
+def test_tokens_match_python_model(spark, lines):
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id long, line string")
+    got = {}
+    for r in words.explode_words(df).collect():
+        got.setdefault(r.line_id, {})[r.pos] = r.word
+    got_lists = {k: [v[i] for i in range(len(v))] for k, v in got.items()}
+    expected = {i: _tokens_model(x) for i, x in enumerate(lines) if _tokens_model(x)}
+    assert got_lists == expected
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["", "7", "12a", "134", "9" * 20, " 5", "x"]), max_size=8).map("\t".join),
+                min_size=1, max_size=20), st.booleans())
+def test_usage_parse_matches_python_model(spark, lines, bom):
+    lines = [(BOM if bom and i == 0 else "") + x for i, x in enumerate(lines)]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_no long, line string")
+    got = {r.line_no: (r.phone, r.up, r.down) for r in usage.parse_flow_log(df).collect()}
+    expected = {i: _usage_model(x) for i, x in enumerate(lines) if _usage_model(x)}
+    assert got == expected
