@@ -90,13 +90,15 @@ def host_hits_by_province(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unlocated_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Requests that cannot be geolocated: ``invalid`` address or ``no_range`` containing it."""
+    """Requests that cannot be geolocated: ``invalid`` address or ``no_range`` containing it.
+
+    One scan and one anti join: a request with no valid address has no bucket, so it never
+    matches and is kept like a request outside every range.
+    """
     requests = iplookup.add_ip_number(_log(spark, base).select("ts", "client_ip", "visitor"))
-    invalid = requests.filter(F.col("ip_num").isNull()).withColumn("reason", F.lit("invalid"))
-    valid = requests.filter(F.col("ip_num").isNotNull())
-    missing = iplookup.range_lookup(valid, "ip_num", _ranges(spark, base), how="left_anti")
-    cols = ["ts", "client_ip", "visitor", "reason"]
-    return invalid.select(*cols).unionByName(missing.withColumn("reason", F.lit("no_range")).select(*cols))
+    missing = iplookup.range_lookup(requests, "ip_num", _ranges(spark, base), how="left_anti")
+    reason = F.when(F.col("ip_num").isNull(), F.lit("invalid")).otherwise(F.lit("no_range"))
+    return missing.select("ts", "client_ip", "visitor", reason.alias("reason"))
 
 
 # Host of a URL: after the first '://' up to '/', ':', '?' or '#'.
