@@ -59,15 +59,77 @@ def batch_folder_writer(output: str, transform: Callable[[DataFrame], DataFrame]
     return write
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _numbered_folders(spark: SparkSession, folder: str, prefix: str, committed: bool) -> list[int]:
+    """Numbers N of the ``<prefix>N`` subfolders of ``folder`` (only committed writes when
+    ``committed``); folder names only, no file contents."""
+    fs, path, jvm = _hadoop_fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    numbers = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            numbers.append(int(name[len(prefix):]))
+    return sorted(numbers)
+
+
+def _with_batch_id(schema: StructType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", LongType())])
+
+
 def read_batches(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """All batch folders written by ``batch_folder_writer``, with their ``batch_id``."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    return spark.read.schema(full).option("basePath", output).parquet(output)
+    """Rows written by ``batch_folder_writer``, with their ``batch_id``.
+
+    When ``compact`` has written a snapshot, the newest snapshot stands for every batch up
+    to its number, and only later batch folders are read (pruned by ``batch_id``).
+    """
+    full = _with_batch_id(schema)
+    batches = spark.read.schema(full).option("basePath", output).parquet(output)
+    snapshots = _numbered_folders(spark, f"{output.rstrip('/')}/_snapshot", "upto=", committed=True)
+    if not snapshots:
+        return batches
+    upto = snapshots[-1]
+    snapshot = spark.read.schema(full).parquet(f"{output.rstrip('/')}/_snapshot/upto={upto}")
+    return snapshot.unionByName(batches.filter(F.col("batch_id") > upto))
+
+
+def newest_rows(batches: DataFrame, keys: Sequence[str], order: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """One row per key, with all its columns: the version with the greatest ``order`` tuple."""
+    values = [c for c in batches.columns if c not in keys]
+    best = F.max(F.struct(*[F.col(c).alias(f"_o_{c}") for c in order], *[F.col(c).alias(f"_v_{c}") for c in values]))
+    picked = batches.groupBy(*keys).agg(best.alias("_b"))
+    return picked.select(*keys, *[F.col(f"_b._v_{c}").alias(c) for c in values])
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str], order: Sequence[str] = ("batch_id",)) -> DataFrame:
     """One row per key: the version with the greatest ``order`` tuple (newest batch)."""
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in values]))
-    picked = batches.groupBy(*keys).agg(best.alias("_b"))
-    return picked.select(*keys, *[F.col(f"_b._v_{c}").alias(c) for c in values])
+    return newest_rows(batches, keys, order).drop("batch_id")
+
+
+def compact(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str],
+            order: Sequence[str] = ("batch_id",)) -> int | None:
+    """Writes the newest version of every key, as of the newest committed batch N, to
+    ``output/_snapshot/upto=N``; later reads start from it. Returns N (None if no batch).
+
+    Batch folders are left in place; a batch being written while this runs is not included
+    and is read after the snapshot.
+    """
+    done = _numbered_folders(spark, output, "batch_id=", committed=True)
+    if not done:
+        return None
+    upto = done[-1]
+    target = f"{output.rstrip('/')}/_snapshot/upto={upto}"
+    fs, path, _ = _hadoop_fs(spark, target)
+    if fs.exists(path):
+        return upto
+    rows = read_batches(spark, output, schema).filter(F.col("batch_id") <= upto)
+    newest_rows(rows, keys, order).write.parquet(target)
+    return upto

@@ -110,3 +110,24 @@ def test_running_count_with_rocksdb_state(spark, pieces, workdir):
         assert _rows(got.select("word", "n")) == _rows(batch.select("word", "n"))
     finally:
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_compacted_store_reads_the_same(spark, pieces, workdir):
+    from loglens.streaming import sinks
+    from loglens.streaming.traffic import STORE_SCHEMA
+    data, ck, store = os.path.join(workdir, "in"), os.path.join(workdir, "ck"), os.path.join(workdir, "store")
+    _land(pieces, data, 2)
+    traffic_streams.camera_minute_store(spark, data, store, ck, max_files_per_trigger=1)
+    upto = sinks.compact(spark, store, STORE_SCHEMA, ["key", "field"], ("window_end", "batch_id"))
+    assert upto is not None and os.path.exists(os.path.join(store, "_snapshot", f"upto={upto}", "_SUCCESS"))
+    _land(pieces, data, 4)
+    final = traffic_streams.camera_minute_store(spark, data, store, ck, max_files_per_trigger=1)
+    from loglens.plans import traffic
+    oracle.assert_same(final, oracle.duck(oracle.data_dir("sf0.01")), traffic.CAMERA_MINUTE_STORE_SQL)
+    words_out, words_ck = os.path.join(workdir, "wout"), os.path.join(workdir, "wck")
+    word_streams.running_word_count(spark, data, words_ck, words_out, max_files_per_trigger=2)
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    schema = StructType([StructField("word", StringType()), StructField("n", LongType(), False)])
+    before = _rows(sinks.latest_per_key(sinks.read_batches(spark, words_out, schema), ["word"]))
+    sinks.compact(spark, words_out, schema, ["word"])
+    assert _rows(sinks.latest_per_key(sinks.read_batches(spark, words_out, schema), ["word"])) == before
