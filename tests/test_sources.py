@@ -78,6 +78,7 @@ def test_delimited_reader_error_modes(spark, workdir):
 
 
 def test_student_json_and_parquet_round_trip(spark, workdir):
+    # Made-up students; three share the age at the cut.
     rows = [(1, "ann", 60), (2, "bo", 38), (3, "cy", 38), (4, "di", 38), (5, "ed", 19)]
     students = spark.createDataFrame(rows, "id long, name string, age int")
     out = os.path.join(workdir, "json")
