@@ -33,7 +33,7 @@ JOBS = {
         web.url_hosts, web.url_hits, web.top_urls_per_host, web.url_hits_by_host_folders, web.visitor_url_trail,
         web.distinct_hosts, web.host_distinct_visitors_approx, web.ip_numbers, web.ip_province_lookup,
         web.top_provinces, web.province_request_stats, web.host_hits_by_province, web.unlocated_requests,
-        stations.station_dwell_totals, stations.station_dwell_seconds, stations.top_station_per_phone,
+        stations.station_dwell_totals, stations.station_dwell_seconds, stations.top_station_per_phone, stations.top_station_seconds_per_phone,
         stations.locate_dwell, stations.top_located_station_per_phone, stations.subscriber_profile,
         cells.current_cells, cells.scan_cells, cells.select_rows_any, cells.select_rows_where,
         cells.select_qualifiers, cells.select_row_keys,

@@ -32,6 +32,16 @@ def top_station_per_phone(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_station(ops.dwell_time(_visits(spark, base))).select("phone", "lac", "dwell")
 
 
+def top_station_seconds_per_phone(spark: SparkSession, base: str) -> DataFrame:
+    """The station where each phone stayed longest in real seconds (ties to the smallest lac).
+
+    Raw time arithmetic treats ``yyyyMMddHHmmss`` as one number, which overweights stays
+    across hour and day boundaries; ranking by seconds can pick another station.
+    """
+    dwell = ops.dwell_time(_visits(spark, base), "seconds", out="dwell")
+    return ops.top_station(dwell).select("phone", "lac", F.col("dwell").alias("dwell_s"))
+
+
 def locate_dwell(spark: SparkSession, base: str) -> DataFrame:
     return ops.locate_dwell(ops.dwell_time(_visits(spark, base)), _stations(spark, base))
 
@@ -75,6 +85,14 @@ SELECT phone, lac, dwell FROM (
   SELECT *, row_number() OVER (PARTITION BY phone ORDER BY dwell DESC, lac) AS r FROM d) WHERE r = 1
 """
 
+TOP_STATION_SECONDS_SQL = """
+WITH d AS (SELECT phone, lac, CAST(sum(CASE WHEN event = '1' THEN -1 ELSE 1 END
+                  * epoch(strptime(time, '%Y%m%d%H%M%S'))) AS BIGINT) AS dwell_s
+           FROM station_visits GROUP BY phone, lac)
+SELECT phone, lac, dwell_s FROM (
+  SELECT *, row_number() OVER (PARTITION BY phone ORDER BY dwell_s DESC, lac) AS r FROM d) WHERE r = 1
+"""
+
 LOCATE_DWELL_SQL = DWELL_RAW_SQL + "SELECT d.phone, d.lac, d.dwell, s.lon, s.lat FROM d JOIN stations s ON d.lac = s.lac"
 
 TOP_LOCATED_STATION_SQL = DWELL_RAW_SQL + """
