@@ -56,6 +56,7 @@ OPTIONS = ["output", "checkpoint", "store", "brokers", "topic", "folder", "water
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs one job (or lists them)."""
     parser = argparse.ArgumentParser(prog="loglens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -30,8 +30,10 @@ def prefix_lookup(phone: Column, mapping: Mapping, default) -> Column:
 
 
 def province_of(phone: Column, mapping: Mapping = PROVINCE_BY_PREFIX, default: str = DEFAULT_PROVINCE) -> Column:
+    """Province label of a phone: shanghai, shanxi, gansu or other by its prefix."""
     return prefix_lookup(phone, mapping, default)
 
 
 def bucket_of(phone: Column, mapping: Mapping = BUCKET_BY_PREFIX, default: int = DEFAULT_BUCKET) -> Column:
+    """Output bucket 0-4 of a phone by its prefix."""
     return prefix_lookup(phone, mapping, default).cast("int")

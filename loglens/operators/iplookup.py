@@ -18,6 +18,7 @@ from loglens.functions.net import ipv4_number
 
 
 def add_ip_number(df: DataFrame, ip: str = "client_ip", out: str = "ip_num") -> DataFrame:
+    """Adds the big-endian number of the dotted IPv4 address (null if malformed)."""
     return df.withColumn(out, ipv4_number(F.col(ip)))
 
 

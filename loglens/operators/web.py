@@ -10,6 +10,7 @@ from loglens.operators.ordering import ordered_concat, top_n_per_group
 
 
 def add_url_host(df: DataFrame, url: str = "url", out: str = "host") -> DataFrame:
+    """Adds the URL host column (null without a scheme)."""
     return df.withColumn(out, url_host(F.col(url)))
 
 
@@ -39,6 +40,7 @@ def concat_by_key(df: DataFrame, key: str, value: str, order: list[str], out: st
 
 
 def distinct_hosts(log: DataFrame, url: str = "url") -> DataFrame:
+    """Distinct non-null URL hosts; case matters."""
     hosts = log.select(url_host(F.col(url)).alias("host"))
     return hosts.filter(F.col("host").isNotNull()).distinct()
 

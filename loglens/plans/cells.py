@@ -14,14 +14,17 @@ def store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell of the store with its newest value and timestamp."""
     return store(spark, base).select(*ops.COLUMNS)
 
 
 def scan_cells(spark: SparkSession, base: str, start: str = "row-0000000100", stop: str = "row-0000000200") -> DataFrame:
+    """Store cells in a row-key range, numbered in byte order of (row, family, qualifier)."""
     return ops.scan_cells(store(spark, base), start, stop)
 
 
 def select_rows_any(spark: SparkSession, base: str, equals=(("info", "city", "Arvonia"), ("stats", "tag_a", "mi"))) -> DataFrame:
+    """Whole rows passing any column-equals-value condition (missing columns pass)."""
     return ops.select_rows_any(store(spark, base), list(equals)).select(*ops.COLUMNS)
 
 
@@ -34,14 +37,17 @@ WHERE_CONDITIONS = (
 
 
 def select_rows_where(spark: SparkSession, base: str, conditions=WHERE_CONDITIONS) -> DataFrame:
+    """Whole rows passing all comparisons (missing columns pass)."""
     return ops.select_rows(store(spark, base), list(conditions), combine="all").select(*ops.COLUMNS)
 
 
 def select_qualifiers(spark: SparkSession, base: str, prefixes=("tag_", "click")) -> DataFrame:
+    """Cells whose qualifier starts with one of the prefixes."""
     return ops.select_qualifiers(store(spark, base), prefixes).select(*ops.COLUMNS)
 
 
 def select_row_keys(spark: SparkSession, base: str, pattern: str = "42$") -> DataFrame:
+    """All cells of rows whose key matches the regular expression."""
     return ops.select_row_keys(store(spark, base), pattern).select(*ops.COLUMNS)
 
 

@@ -13,18 +13,22 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_friend_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One person-to-friend edge per listed friend, repeats kept."""
     return _edges(spark, base)
 
 
 def invert_friends(spark: SparkSession, base: str) -> DataFrame:
+    """For every listed friend, the sorted persons listing them."""
     return graph.invert_friends(_edges(spark, base))
 
 
 def distinct_friend_edges(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct person-to-friend edges."""
     return _edges(spark, base).distinct()
 
 
 def pagerank(spark: SparkSession, base: str, iterations: int = 20) -> DataFrame:
+    """Unnormalised link rank of the friend graph after ``iterations`` rounds."""
     return graph.pagerank(_edges(spark, base), iterations)
 
 

@@ -21,14 +21,17 @@ def _stations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def station_dwell_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Raw-unit dwell per phone and station."""
     return ops.dwell_time(_visits(spark, base), "raw")
 
 
 def station_dwell_seconds(spark: SparkSession, base: str) -> DataFrame:
+    """Dwell in seconds per phone and station."""
     return ops.dwell_time(_visits(spark, base), "seconds", out="dwell_s")
 
 
 def top_station_per_phone(spark: SparkSession, base: str) -> DataFrame:
+    """Each phone's longest-stay station by raw dwell."""
     return ops.top_station(ops.dwell_time(_visits(spark, base))).select("phone", "lac", "dwell")
 
 
@@ -43,6 +46,7 @@ def top_station_seconds_per_phone(spark: SparkSession, base: str) -> DataFrame:
 
 
 def locate_dwell(spark: SparkSession, base: str) -> DataFrame:
+    """Dwell per phone and station with the station's coordinates."""
     return ops.locate_dwell(ops.dwell_time(_visits(spark, base)), _stations(spark, base))
 
 

@@ -10,10 +10,12 @@ from loglens.sources.tables import read_table
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
+    """The camera message table."""
     return read_table(spark, base, "camera_messages")
 
 
 def decode_camera_events(spark: SparkSession, base: str) -> DataFrame:
+    """Camera, event time and integer speed of every JSON-object message."""
     return ops.decode_events(messages(spark, base).select("partition", "offset", "value"))
 
 

@@ -15,10 +15,12 @@ def _samples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct feature names numbered from 0 in code-point order."""
     return ml.feature_dictionary(_samples(spark, base))
 
 
 def encode_samples(spark: SparkSession, base: str) -> DataFrame:
+    """0/1 labels with sorted distinct feature indices."""
     samples = _samples(spark, base)
     return ml.encode_samples(samples, ml.feature_dictionary(samples)).select("label", "indices")
 
@@ -31,6 +33,7 @@ def _train(spark: SparkSession, base: str, fraction: float = 1.0, seed: int = 0)
 
 
 def train_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """Weights after ten full rounds of gradient descent."""
     weights, _ = _train(spark, base)
     return weights
 

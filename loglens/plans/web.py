@@ -20,14 +20,17 @@ def _ranges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Request rows with the host of their URL."""
     return web.add_url_host(_log(spark, base).select("ts", "visitor", "url"))
 
 
 def url_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Hits per exact URL with its host."""
     return web.url_hits(_log(spark, base).select("url"))
 
 
 def top_urls_per_host(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """The ``n`` most requested URLs of each host."""
     return web.top_urls_per_host(_log(spark, base).select("url"), n)
 
 
@@ -41,19 +44,23 @@ def url_hits_by_host_folders(spark: SparkSession, base: str, output: str | None
 
 
 def visitor_url_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's URLs concatenated in request order."""
     log = _log(spark, base).select("visitor", "ts", "url")
     return web.concat_by_key(log, "visitor", "url", ["ts", "url"])
 
 
 def distinct_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct hosts of request URLs."""
     return web.distinct_hosts(_log(spark, base).select("url"))
 
 
 def host_distinct_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct visitors per host."""
     return web.host_distinct_visitors(_log(spark, base).select("url", "visitor"))
 
 
 def ip_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Requests with the numeric form of their client address."""
     return iplookup.add_ip_number(_log(spark, base).select("ts", "client_ip"))
 
 
@@ -63,11 +70,13 @@ def _located(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
 
 
 def ip_province_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Requests geolocated to the province of each range holding their address."""
     located = _located(spark, base, ["ts", "client_ip"])
     return located.select("ts", "client_ip", "ip_num", "province")
 
 
 def top_provinces(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
+    """The ``k`` provinces sending the most requests."""
     located = _located(spark, base, ["client_ip"])
     counts = located.groupBy("province").agg(F.count(F.lit(1)).alias("requests"))
     top = top_k(counts, [F.col("requests").desc(), F.col("province").asc()], k)
@@ -75,6 +84,7 @@ def top_provinces(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
 
 
 def province_request_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, bytes and distinct visitors per province."""
     located = _located(spark, base, ["client_ip", "bytes", "visitor"])
     return located.groupBy("province").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -84,6 +94,7 @@ def province_request_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def host_hits_by_province(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per host within each province."""
     located = _located(spark, base, ["client_ip", "url"])
     hosts = web.add_url_host(located).filter(F.col("host").isNotNull())
     return hosts.groupBy("province", "host").agg(F.count(F.lit(1)).alias("hits"))

@@ -11,11 +11,13 @@ from loglens.sources.text import write_delimited
 
 
 def word_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of the ``words`` channel."""
     lines = read_table(spark, base, "text_lines")
     return lines.filter(F.col("channel") == "words").select("line_id", "arrived", "line")
 
 
 def explode_words(spark: SparkSession, base: str) -> DataFrame:
+    """Every token with its line and position."""
     return ops.explode_words(word_lines(spark, base))
 
 
@@ -28,10 +30,12 @@ def word_count(spark: SparkSession, base: str, output: str | None = None) -> Dat
 
 
 def words_by_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts numbered by count descending, then word."""
     return ops.words_by_frequency(word_lines(spark, base))
 
 
 def approx_top_words(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Words making up at least ``share`` of all tokens."""
     return ops.frequent_words(word_lines(spark, base), share=share)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of the named table in ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
