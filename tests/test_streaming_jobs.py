@@ -131,3 +131,36 @@ def test_compacted_store_reads_the_same(spark, pieces, workdir):
     before = _rows(sinks.latest_per_key(sinks.read_batches(spark, words_out, schema), ["word"]))
     sinks.compact(spark, words_out, schema, ["word"])
     assert _rows(sinks.latest_per_key(sinks.read_batches(spark, words_out, schema), ["word"])) == before
+
+
+def test_watermark_drops_only_late_messages(spark, workdir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def batch(rows):
+        # Made-up camera messages: (offset, arrival second, event second, speed).
+        base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+        return pa.table({
+            "topic": ["t"] * len(rows), "partition": pa.array([0] * len(rows), pa.int32()),
+            "offset": [r[0] for r in rows],
+            "ts": pa.array([base + dt.timedelta(seconds=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
+            "value": [f'{{"camera_id":"c1","car_id":"x","event_time":"{(base + dt.timedelta(seconds=r[2])).strftime("%Y-%m-%d %H:%M:%S")}","speed":"{r[3]}","road_id":"1"}}' for r in rows],
+        })
+
+    def run(watermark, name):
+        data = os.path.join(workdir, name)
+        os.makedirs(os.path.join(data, "camera_messages.parquet"))
+        pq.write_table(batch([(1, 1000, 1000, 10), (2, 1001, 1001, 20)]), os.path.join(data, "camera_messages.parquet", "a.parquet"))
+        ck, out = os.path.join(workdir, name + "-ck"), os.path.join(workdir, name + "-out")
+        traffic_streams.camera_speed_windows(spark, data, ck, out, watermark=watermark, max_files_per_trigger=1)
+        # Second file: one message 900 s behind the first batch's newest event, one on time.
+        pq.write_table(batch([(3, 1100, 100, 30), (4, 1101, 1005, 40)]), os.path.join(data, "camera_messages.parquet", "b.parquet"))
+        result = traffic_streams.camera_speed_windows(spark, data, ck, out, watermark=watermark, max_files_per_trigger=1)
+        return {r.window_start.timestamp() % 86400: (r.speed_sum, r.n) for r in result.collect()}
+
+    everything = run(None, "nowm")
+    bounded = run("60 seconds", "wm")
+    assert everything[90.0] == (30, 1) and everything[100.0] == (30, 1)
+    assert 90.0 not in bounded and 100.0 not in bounded
+    assert bounded[1000.0] == everything[1000.0] == (70, 3)
