@@ -91,3 +91,29 @@ def test_sampled_round_without_samples_keeps_weights(spark):
     encoded = ml.encode_samples(samples, dictionary)
     weights = ml.train_logistic(encoded, dictionary, iterations=3, fraction=0.000001, seed=1).collect()
     assert sorted((r.idx, r.weight) for r in weights) == [(0, 0.0), (1, 0.0)]
+
+
+def test_trained_weights_predict_held_out_samples(spark):
+    import random
+    rng = random.Random(11)
+
+    def line(i):
+        # Generated samples: 'good' or 'bad' decides the label, noise features do not.
+        y = i % 2
+        names = ["good" if y else "bad"] + [f"noise{rng.randrange(20)}" for _ in range(3)]
+        return f"{1 if y else -1}\t" + ";".join(f"{n}:1" for n in names)
+
+    train = [line(i) for i in range(400)]
+    held = [line(i) for i in range(400, 600)]
+    samples = ml.parse_samples(spark.createDataFrame([(x,) for x in train + held], "line string"))
+    dictionary = ml.feature_dictionary(samples).checkpoint(eager=True)
+    train_enc = ml.encode_samples(ml.parse_samples(spark.createDataFrame([(x,) for x in train], "line string")), dictionary)
+    for fraction in (1.0, 0.1):
+        w = {r.idx: r.weight for r in ml.train_logistic(train_enc, dictionary, fraction=fraction, seed=5).collect()}
+        names = {r.feature: r.idx for r in dictionary.collect()}
+        correct = 0
+        for x in held:
+            label, feats = x.split("\t")
+            margin = sum(w[names[f.split(":")[0]]] for f in feats.split(";"))
+            correct += (margin > 0) == (label == "1")
+        assert correct / len(held) > 0.95
