@@ -26,7 +26,7 @@ from loglens.streaming import words as word_streams
 JOBS = {
     fn.__name__: fn
     for fn in [
-        usage.parse_usage_lines, usage.usage_line_quarantine, usage.usage_totals_report, usage.usage_bucket_report,
+        usage.parse_usage_lines, usage.usage_line_quarantine, usage.usage_totals_report, usage.usage_totals_from_files, usage.usage_bucket_report,
         usage.usage_sorted_by_total, usage.usage_province_tags, usage.usage_province_totals,
         usage.max_line_total_per_phone, usage.usage_distinct_phones_approx, usage.usage_total_quantiles_approx,
         words.explode_words, words.word_count, words.words_by_frequency, words.approx_top_words,

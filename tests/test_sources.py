@@ -124,3 +124,24 @@ def test_files_inventory_ingest_export(spark, workdir):
         with open(os.path.join(target, os.path.basename(rel)), "rb") as fh:
             assert fh.read() == data
     assert not os.path.exists(os.path.join(workdir, "x"))
+
+
+def test_numbered_lines_across_splits(spark, workdir):
+    folder = os.path.join(workdir, "logs")
+    os.makedirs(folder)
+    expected = []
+    for f in range(3):
+        # Made-up log lines; the first line of each file starts with a byte-order mark.
+        lines = [("﻿" if i == 0 else "") + f"{f}\tline {i}" for i in range(3000 * (f + 1))]
+        with open(os.path.join(folder, f"access-{f}.dat"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(f"access-{f}.dat", i + 1, x.lstrip("﻿")) for i, x in enumerate(lines)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = text.read_numbered_lines(spark, folder)
+        assert df.rdd.getNumPartitions() > 3
+        got = sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(expected)
