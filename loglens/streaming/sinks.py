@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keeps streaming state in RocksDB (on local disk, snapshotted to the checkpoint), so
     large key spaces do not have to fit in executor memory. Applies to new queries only."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
 
 
 def start(
@@ -26,16 +27,35 @@ def start(
     path: str | None = None,
     trigger: dict | None = None,
     name: str | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Starts a query with a checkpoint; either ``foreachBatch(batch_writer)`` or a Parquet
-    file sink at ``path`` (exactly-once through the sink's commit log)."""
+    file sink at ``path`` (exactly-once through the sink's commit log).
+
+    ``state_store='rocksdb'`` keeps this query's state in RocksDB. The query takes its
+    settings when it starts (and a restarted query takes the provider recorded in its
+    checkpoint), so the session setting is restored right after the start.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if batch_writer is not None:
-        return writer.foreachBatch(batch_writer).start()
-    return writer.format("parquet").start(path)
+        writer = writer.foreachBatch(batch_writer)
+    else:
+        writer = writer.format("parquet").option("path", path)
+    spark = df.sparkSession
+    previous = spark.conf.get(STATE_PROVIDER, None)
+    if state_store == "rocksdb":
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if state_store == "rocksdb":
+            if previous is None:
+                spark.conf.unset(STATE_PROVIDER)
+            else:
+                spark.conf.set(STATE_PROVIDER, previous)
 
 
 def run(query: StreamingQuery) -> None:

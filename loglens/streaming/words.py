@@ -43,10 +43,15 @@ def _words_channel(spark: SparkSession, base: str, max_files_per_trigger: int |
 
 def _run_upsert(spark: SparkSession, counts: DataFrame, keys: list[str], name: str,
                 checkpoint: str | None, output: str | None, trigger: dict | None) -> DataFrame:
-    """Runs an updating aggregation into per-batch folders and returns the latest counts."""
+    """Runs an updating aggregation into per-batch folders and returns the latest counts.
+
+    The aggregation state lives in RocksDB, so a large vocabulary or many open windows
+    spill to local disk instead of filling executor memory.
+    """
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
     output = output or scratch_path(spark, f"{name}-output")
-    query = sinks.start(counts, checkpoint, "update", sinks.batch_folder_writer(output), trigger=trigger)
+    query = sinks.start(counts, checkpoint, "update", sinks.batch_folder_writer(output), trigger=trigger,
+                        state_store="rocksdb")
     sinks.run(query)
     return sinks.latest_per_key(sinks.read_batches(spark, output, counts.schema), keys)
 

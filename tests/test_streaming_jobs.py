@@ -99,17 +99,18 @@ def test_batch_counts_add_up_to_the_total(spark, pieces, workdir):
     assert _rows(summed) == _rows(batch.select("word", "n"))
 
 
-def test_running_count_with_rocksdb_state(spark, pieces, workdir):
+def test_running_count_state_is_in_rocksdb(spark, pieces, workdir):
     from loglens.streaming import sinks
-    data = os.path.join(workdir, "in")
+    data, ck, out = os.path.join(workdir, "in"), os.path.join(workdir, "ck"), os.path.join(workdir, "out")
     _land(pieces, data, 2)
-    sinks.use_rocksdb_state(spark)
-    try:
-        got = word_streams.running_word_count(spark, data, max_files_per_trigger=1)
-        batch = word_ops.word_count(login_plans.channel_lines(spark, data, "words"))
-        assert _rows(got.select("word", "n")) == _rows(batch.select("word", "n"))
-    finally:
-        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = word_streams.running_word_count(spark, data, ck, out, max_files_per_trigger=1)
+    batch = word_ops.word_count(login_plans.channel_lines(spark, data, "words"))
+    assert _rows(got.select("word", "n")) == _rows(batch.select("word", "n"))
+    # The session setting is left as it was; the query's checkpoint records the provider.
+    assert spark.conf.get(sinks.STATE_PROVIDER, None) in (None, "") or "RocksDB" not in spark.conf.get(sinks.STATE_PROVIDER)
+    offsets = sorted(os.listdir(os.path.join(ck, "offsets")), key=lambda n: int(n) if n.isdigit() else -1)
+    with open(os.path.join(ck, "offsets", offsets[-1])) as fh:
+        assert "RocksDBStateStoreProvider" in fh.read()
 
 
 def test_compacted_store_reads_the_same(spark, pieces, workdir):
