@@ -52,7 +52,8 @@ JOBS = {
     ]
 }
 
-OPTIONS = ["output", "checkpoint", "store", "brokers", "topic", "folder", "watermark", "seed", "k", "n", "iterations"]
+OPTIONS = ["output", "checkpoint", "store", "brokers", "topic", "folder", "watermark", "state_store", "seed", "k", "n",
+           "iterations"]
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -42,58 +42,64 @@ def _words_channel(spark: SparkSession, base: str, max_files_per_trigger: int |
 
 
 def _run_upsert(spark: SparkSession, counts: DataFrame, keys: list[str], name: str,
-                checkpoint: str | None, output: str | None, trigger: dict | None) -> DataFrame:
+                checkpoint: str | None, output: str | None, trigger: dict | None,
+                state_store: str | None = None) -> DataFrame:
     """Runs an updating aggregation into per-batch folders and returns the latest counts.
 
-    The aggregation state lives in RocksDB, so a large vocabulary or many open windows
-    spill to local disk instead of filling executor memory.
+    ``state_store='rocksdb'`` keeps the aggregation state in RocksDB, so a large vocabulary
+    or many open windows spill to local disk instead of filling executor memory; by
+    default the session's state store setting applies.
     """
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
     output = output or scratch_path(spark, f"{name}-output")
     query = sinks.start(counts, checkpoint, "update", sinks.batch_folder_writer(output), trigger=trigger,
-                        state_store="rocksdb")
+                        state_store=state_store)
     sinks.run(query)
     return sinks.latest_per_key(sinks.read_batches(spark, output, counts.schema), keys)
 
 
 def running_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       state_store: str | None = None) -> DataFrame:
     """``(word, n)`` over every line read so far; resumable from ``checkpoint``.
 
     Each batch emits the words whose counts changed (update mode) into ``output``; the
     current counts are the newest emitted value of every word.
     """
     words = word_stream(_words_channel(spark, base, max_files_per_trigger), time_col=None)
-    return _run_upsert(spark, running_counts(words), ["word"], "running-words", checkpoint, output, trigger)
+    return _run_upsert(spark, running_counts(words), ["word"], "running-words", checkpoint, output, trigger, state_store)
 
 
 def sliding_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
                        size: str = "30 seconds", slide: str = "10 seconds", watermark: str | None = None,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       state_store: str | None = None) -> DataFrame:
     """``(window_start, window_end, word, n)`` over 30 s windows every 10 s of arrival time."""
     words = word_stream(_words_channel(spark, base, max_files_per_trigger))
     counts = windowed_counts(words, "arrived", size, slide, watermark)
-    out = _run_upsert(spark, counts, ["window_start", "word"], "sliding-words", checkpoint, output, trigger)
+    out = _run_upsert(spark, counts, ["window_start", "word"], "sliding-words", checkpoint, output, trigger, state_store)
     return out.select("window_start", "window_end", "word", "n")
 
 
 def micro_batch_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
                            interval: str = "3 seconds", watermark: str | None = None,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       state_store: str | None = None) -> DataFrame:
     """``(window_start, word, n)`` within each epoch-aligned interval of arrival time."""
     words = word_stream(_words_channel(spark, base, max_files_per_trigger))
     counts = windowed_counts(words, "arrived", interval, None, watermark)
-    out = _run_upsert(spark, counts, ["window_start", "word"], "interval-words", checkpoint, output, trigger)
+    out = _run_upsert(spark, counts, ["window_start", "word"], "interval-words", checkpoint, output, trigger, state_store)
     return out.select("window_start", "word", "n")
 
 
 def collector_word_count(spark: SparkSession, events_dir: str, checkpoint: str | None = None, output: str | None = None,
-                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                       state_store: str | None = None) -> DataFrame:
     """``(word, n)`` over log-collector events landing in ``events_dir`` as Parquet files;
     bodies are bytes, decoded as UTF-8 before tokenising."""
     lines = read_event_bodies(spark, events_dir, max_files_per_trigger)
     words = word_stream(lines, "value", time_col=None)
-    return _run_upsert(spark, running_counts(words), ["word"], "collector-words", checkpoint, output, trigger)
+    return _run_upsert(spark, running_counts(words), ["word"], "collector-words", checkpoint, output, trigger, state_store)
 
 
 def batch_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,

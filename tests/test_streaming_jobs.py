@@ -103,7 +103,7 @@ def test_running_count_state_is_in_rocksdb(spark, pieces, workdir):
     from loglens.streaming import sinks
     data, ck, out = os.path.join(workdir, "in"), os.path.join(workdir, "ck"), os.path.join(workdir, "out")
     _land(pieces, data, 2)
-    got = word_streams.running_word_count(spark, data, ck, out, max_files_per_trigger=1)
+    got = word_streams.running_word_count(spark, data, ck, out, max_files_per_trigger=1, state_store="rocksdb")
     batch = word_ops.word_count(login_plans.channel_lines(spark, data, "words"))
     assert _rows(got.select("word", "n")) == _rows(batch.select("word", "n"))
     # The session setting is left as it was; the query's checkpoint records the provider.
