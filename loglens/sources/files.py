@@ -86,7 +86,8 @@ def ingest_files(spark: SparkSession, root: str, family: str = "file", qualifier
     contents = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select(
-            F.element_at(F.split(F.col("path"), "/"), -1).alias("row_key"),
+            # File names come URI-escaped ('%20' for a space; '+' is left as it is).
+            F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("row_key"),
             F.col("content").alias("value"),
             F.unix_millis(F.col("modificationTime")).alias("ts"),
         )

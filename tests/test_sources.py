@@ -106,7 +106,7 @@ def test_jdbc_append_twice_and_ranged_read(spark):
 def test_files_inventory_ingest_export(spark, workdir):
     root = os.path.join(workdir, "tree")
     os.makedirs(os.path.join(root, "a", "b"))
-    contents = {"top.txt": b"top", "a/one.html": "ü".encode(), "a/b/empty.html": b"", "a/b/two.bin": bytes(range(256))}
+    contents = {"top.txt": b"top", "a/one two+%.html": "ü".encode(), "a/b/empty.html": b"", "a/b/two.bin": bytes(range(256))}
     for rel, data in contents.items():
         with open(os.path.join(root, rel), "wb") as fh:
             fh.write(data)
