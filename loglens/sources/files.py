@@ -9,15 +9,22 @@ which the listing adds back with an empty value.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.session import scratch_path
 
+# The listing and writing functions below run in Python tasks. Shipping this module's code
+# with them (rather than a reference to it) means executors need only pandas and pyarrow,
+# not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INVENTORY_SCHEMA = "path string, name string, length bigint, modified timestamp"
 
 

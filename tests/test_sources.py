@@ -145,3 +145,25 @@ def test_numbered_lines_across_splits(spark, workdir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted(expected)
+
+
+def test_python_tasks_run_without_the_package_on_executors(tmp_path):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    tree = tmp_path / "tree"
+    (tree / "a").mkdir(parents=True)
+    (tree / "a" / "x.html").write_bytes(b"abc")
+    (tree / "empty.txt").write_bytes(b"")
+    script = (
+        f"import sys; sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.showConsoleProgress', 'false').getOrCreate()\n"
+        "from loglens.sources import files\n"
+        f"print(sorted((r.name, r.length) for r in files.file_inventory(spark, {str(tree)!r}).collect()))\n"
+        f"print(files.export_files(files.ingest_files(spark, {str(tree)!r}), {str(tmp_path / 'out')!r}).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.split("\n")[-3:-1] == ["[('empty.txt', 0), ('x.html', 3)]", "2"]
