@@ -1,9 +1,9 @@
 """Ordering, positions and rankings that stay distributed.
 
 ``with_position`` numbers rows in a global order without moving all rows into one task:
-rows are range-partitioned and sorted, each partition is counted, and the per-partition
-offsets (one row per partition, so a bounded broadcast) are added to the row index inside
-its partition.
+rows are range-partitioned, sorted and stored once, each stored partition is counted, and
+the per-partition offsets (one row per partition, so a bounded broadcast) are added to the
+row index inside its partition.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 ColumnLike = Column | str
 
 
@@ -30,11 +32,16 @@ def with_position(
 
     Every row is kept; ties are numbered in an arbitrary but consistent way, so ``order``
     should end with a unique key when positions must be repeatable.
+
+    The partitioned rows are stored in the shared checkpoint folder before they are counted.
+    Range bounds come from a sample, so partitioning the same rows a second time could place
+    them differently, and offsets counted there would not fit the rows numbered here.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint()
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
     )

@@ -40,12 +40,16 @@ def test_group_positions_match_python(spark):
     assert got == expected
 
 
-def test_position_input_is_computed_once(spark):
-    df = spark.range(1000).select((F.col("id") % 37).alias("k"), F.col("id"))
-    w = with_position(df.groupBy("k").agg(F.sum("id").alias("s")), ["s", "k"])
-    w.collect()
-    plan = w._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+def test_positions_are_exact_when_range_bounds_are_sampled(spark, workdir):
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(key, "1")
+    try:
+        df = spark.range(120_000).select(F.xxhash64("id").alias("k"), F.concat(F.lit("row "), "id").alias("payload"))
+        with_position(df, ["k"]).write.parquet(f"{workdir}/out")
+    finally:
+        spark.conf.unset(key)
+    rows = spark.read.parquet(f"{workdir}/out").orderBy("k").select("pos", "k").collect()
+    assert [r.pos for r in rows] == list(range(1, 120_001))
 
 
 @pytest.mark.parametrize("parts", [1, 4])
