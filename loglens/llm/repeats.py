@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.hashing import slices, window_ids
-from loglens.session import scratch_path
+from loglens.llm.storage import stored
 
 
 @dataclass
@@ -126,7 +126,6 @@ def repeated_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch
     under one id are ordered by their row key, and rows that agree in id and text never count as
     earlier than each other.
     """
-    spark = df.sparkSession
     id_type = df.schema[id_col].dataType.simpleString()
     docs = df.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     place = F.struct("id", "first", "row")
@@ -134,28 +133,26 @@ def repeated_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch
     names = docs.mapInArrow(_emit(sketch, width, False), "name long")
     again = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
     schema = f"name long, packet long, row long, id {id_type}, first int, n int"
-    stored = scratch_path(spark, "packets")
-    docs.mapInArrow(_emit(sketch, width, True), schema).join(again, "name", "left_semi").write.parquet(stored)
-    packets = spark.read.parquet(stored)
+    packets = docs.mapInArrow(_emit(sketch, width, True), schema).join(stored(again, "names"), "name", "left_semi")
+    packets = stored(packets, "packets")
 
     head = F.min(F.struct("id", "first", "row", "n")).alias("head")
     distinct = packets.groupBy("name", "packet").agg(F.count(F.lit(1)).alias("copies"), head)
     copied = distinct.filter("copies > 1").select(
         "name", "packet", F.struct("head.id", "head.first", "head.row").alias("earliest"))
-    whole = packets.join(copied, ["name", "packet"])
+    whole = packets.join(stored(copied, "copied"), ["name", "packet"])
     if keep_first:
         whole = whole.filter(place > F.col("earliest"))
     whole = whole.select("row", "first", (F.col("first") + F.col("n") + (width - 1)).alias("last"))
 
     varied = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
-    heads = distinct.join(varied, "name", "left_semi").groupBy(F.col("head.row").alias("row")).agg(
+    heads = distinct.join(stored(varied, "varied"), "name", "left_semi").groupBy(F.col("head.row").alias("row")).agg(
         F.collect_list(F.struct("name", "head.first", "head.n", "copies")).alias("heads"))
     schema = f"name long, window long, row long, id {id_type}, first int, copies long"
-    stored = scratch_path(spark, "windows")
-    docs.dropDuplicates(["row"]).join(heads, "row").mapInArrow(_open_windows(sketch, width), schema).write.parquet(stored)
-    windows = spark.read.parquet(stored)
+    opened = docs.dropDuplicates(["row"]).join(heads, "row").select("row", "id", "text", "heads")
+    windows = stored(opened.mapInArrow(_open_windows(sketch, width), schema), "windows")
     same = windows.groupBy("name", "window").agg(F.sum("copies").alias("total"), F.min(place).alias("earliest"))
-    single = windows.join(same.filter("total > 1"), ["name", "window"])
+    single = windows.join(stored(same.filter("total > 1"), "same"), ["name", "window"])
     single = single.filter(place > F.col("earliest")) if keep_first else single.filter("copies = 1")
     single = single.select("row", "first", (F.col("first") + width).alias("last"))
     return whole.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
