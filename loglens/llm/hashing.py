@@ -53,6 +53,14 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
         yield batch.slice(start), texts
 
 
+_LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def letters(text: bytes) -> bytes:
+    """The text in lower case (A-Z), with a space for each ASCII character but letters and digits."""
+    return text.lower().translate(_LETTERS)
+
+
 class Words:
     """The words ``[^\\x20\\x09-\\x0D]+`` of several texts, hashed.
 
