@@ -133,11 +133,12 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """``(row, id, n_shingles, component_id)`` per row: groups linked by similar texts.
+    """``(row, id, n_shingles, component_id, root)`` per row: groups linked by similar texts.
 
     Words are lower-cased (A-Z) runs of characters other than ASCII white space. Texts are linked when
     their sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more;
     ``component_id`` is the lowest id among all texts reachable by links, the row's own included.
+    ``row`` is ``repeats.row_key`` of the input row, and ``root`` names the group (null: no words).
 
     Texts with equal sets are one class from the start. Within a bucket of equal bands, each class is
     first compared with one other, so a group of n near copies needs n comparisons. Classes that this
@@ -172,7 +173,22 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     lowest = stored(rows.filter("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("lowest")), "lowest")
     return rows.join(lowest, "root", "left").select(
-        "row", "id", "n_shingles", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("lowest")).alias("component_id"))
+        "row", "id", "n_shingles", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("lowest")).alias("component_id"), "root")
+
+
+def one_of_each_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``df`` without near duplicates: of each group, the row with the lowest id stays.
+
+    Null ids come last, and of rows repeated in full one stays. Rows without words belong to no group and
+    all stay. See ``near_duplicates`` for what links texts.
+    """
+    groups = near_duplicates(df, id_col, text_col, size, percent)
+    lowest = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row"))
+    kept = groups.filter("root IS NOT NULL").groupBy("root").agg(lowest.alias("low")).select(F.col("low.row").alias("_key"))
+    rows = df.select(F.struct("*").alias("_row"), row_key(id_col, text_col).alias("_key"))
+    grouped = rows.join(stored(kept, "kept"), "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
+    blank = ~F.coalesce(F.col("_row").getField(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return grouped.union(rows.filter(blank).select("_row.*"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -158,6 +158,14 @@ def repeated_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch
     return whole.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
+def with_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch: Sketch, keep_first: bool) -> DataFrame:
+    """``(row, text, spans)``: every input row as a struct, its text, and the repeated spans in it (null: none)."""
+    spans = repeated_spans(df, id_col, text_col, width, sketch, keep_first)
+    rows = df.select(row_key(id_col, text_col).alias("_key"), F.struct("*").alias("row"))
+    joined = rows.join(spans.withColumnRenamed("row", "_key"), "_key", "left")
+    return joined.select("row", F.col("row").getField(text_col).alias("text"), "spans")
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A digest of a row's id and text, which finds the row again after a shuffle."""
     return F.xxhash64(F.col(id_col), F.col(text_col))

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.llm.hashing import Words, join_ids, least_positions, mix, refine, slices, window_ids
-from loglens.llm.repeats import Units, covered, repeated_spans, row_key
+from loglens.llm.repeats import Units, covered, with_spans
 from loglens.sources.tables import read_table
 
 ROUNDS = 2
@@ -83,30 +84,28 @@ def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.append(b" ".join([words.data[s:e] for s, e in zip(words.start[stay], words.end[stay])]).decode())
                 total.append(b - a)
                 removed.append(int(gone.sum()))
-            columns = [c for c in part.schema.names if c not in ("spans", "text")]
             yield pa.RecordBatch.from_arrays(
-                [*[part.column(c) for c in columns], pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
-                names=[*columns, "kept_text", "n_words", "n_removed"])
+                [part.column("row"), pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
+                names=["row", "kept_text", "n_words", "n_removed"])
 
 
 def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
-    """``(row, id, kept_text, n_words, n_removed)`` per row: texts without their repeated passages.
+    """``(row, kept_text, n_words, n_removed)`` for every row: texts without their repeated passages.
 
     Words are runs of characters other than ASCII white space. Each word of a window of ``width``
     words that occurs anywhere else, in the same text or another, is removed from every place; the
-    remaining words are joined by single spaces. ``row`` is ``repeats.row_key`` of the input row.
+    remaining words are joined by single spaces. ``row`` is a struct of all columns of the input row.
 
     Null, empty and blank texts give an empty text and no words. Texts shorter than the window stay.
-    Repeated rows repeat each other's passages. An empty table gives an empty result; other columns
-    of ``df`` are ignored, whatever their names.
+    Repeated rows repeat each other's passages. An empty table gives an empty result. The input row
+    stays packed, so its column names cannot clash.
     """
-    spans = repeated_spans(df, id_col, text_col, width, word_pieces, keep_first=False)
-    docs = df.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"row long, id {df.schema[id_col].dataType.simpleString()}, kept_text string, n_words long, n_removed long"
-    return docs.join(spans, "row", "left").mapInArrow(_keep_words, schema)
+    found = with_spans(df, id_col, text_col, width, word_pieces, keep_first=False)
+    schema = StructType([found.schema["row"], *StructType.fromDDL("kept_text string, n_words long, n_removed long")])
+    return found.mapInArrow(_keep_words, schema)
 
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: words, words removed as parts of repeated 35-word windows, digest of the rest."""
-    kept = drop_repeated_passages(read_table(spark, sf_dir, "documents"), width=35)
-    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+    kept = drop_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"), width=35)
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))

@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.llm.hashing import least_positions, refine, slices
-from loglens.llm.repeats import Units, covered, repeated_spans, row_key
+from loglens.llm.repeats import Units, covered, with_spans
 from loglens.sources.tables import read_table
 
 
@@ -51,29 +52,29 @@ def _keep_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(int(gone.sum()))
                 runs.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
             yield pa.RecordBatch.from_pydict({
-                "row": part.column("row"), "id": part.column("id"), "kept": pa.array(kept, pa.binary()),
+                "row": part.column("row"), "kept": pa.array(kept, pa.binary()),
                 "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64())})
 
 
 def drop_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 100) -> DataFrame:
-    """``(row, id, kept, n_bytes, n_removed, n_spans)`` per row: UTF-8 texts without their repeated strings.
+    """``(row, kept, n_bytes, n_removed, n_spans)`` for every row: UTF-8 texts without their repeated strings.
 
     Removes each byte that lies in a string of ``width`` bytes which also starts earlier: in a text
     with a smaller id, or before it in the same text. Strings never cross texts. ``kept`` is binary,
     since a cut may fall inside a character; ``n_spans`` counts the removed runs.
+    ``row`` is a struct of all columns of the input row.
 
     Null and empty texts give empty bytes. A null id comes first. Different texts under one id are
     ordered by a digest; rows that repeat both id and text count as one text and stay alike. An empty
-    table gives an empty result; other columns of ``df`` are ignored, whatever their names.
+    table gives an empty result. The input row stays packed, so its column names cannot clash.
     """
-    spans = repeated_spans(df, id_col, text_col, width, byte_buckets, keep_first=True)
-    docs = df.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"row long, id {df.schema[id_col].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
-    return docs.join(spans, "row", "left").mapInArrow(_keep_bytes, schema)
+    found = with_spans(df, id_col, text_col, width, byte_buckets, keep_first=True)
+    schema = StructType([found.schema["row"], *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")])
+    return found.mapInArrow(_keep_bytes, schema)
 
 
 def repeated_byte_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: bytes, bytes removed as parts of 100-byte strings that start earlier, digest of the rest."""
-    kept = drop_repeated_bytes(read_table(spark, sf_dir, "documents"), width=100)
-    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = drop_repeated_bytes(read_table(spark, sf_dir, "documents").select("doc_id", "text"), width=100)
+    return kept.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

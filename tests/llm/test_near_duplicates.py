@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.llm.components import components
-from loglens.llm.near_duplicates import least_matches, near_duplicates
+from loglens.llm.near_duplicates import least_matches, near_duplicates, one_of_each_group
 
 
 def _shingles(text, size):
@@ -45,6 +45,9 @@ def test_odd_ids(spark):
     got = sorted((str(r.id), r.n_shingles, r.component_id) for r in near_duplicates(df, size=2).collect())
     assert got == [("4", 0, 4), ("4", 2, 4), ("4", 2, 4), ("9", 2, 4), ("None", 2, 4)]
     assert near_duplicates(df.limit(0)).count() == 0
+    rows = df.union(df.limit(3))
+    assert sorted(map(str, one_of_each_group(rows, size=2).collect())) == [
+        "Row(doc_id=4, text='a b c')", "Row(doc_id=4, text='d e f')", "Row(doc_id=4, text=None)", "Row(doc_id=4, text=None)"]
 
 
 def test_components_of_chains_and_stars(spark):

@@ -50,7 +50,7 @@ def _expected_bytes(rows, width):
 def test_passages(spark, width):
     rows = list(enumerate(_texts(width)))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = sorted((r.id, r.kept_text, r.n_words, r.n_removed) for r in drop_repeated_passages(df, width=width).collect())
+    got = sorted((r.row.doc_id, r.kept_text, r.n_words, r.n_removed) for r in drop_repeated_passages(df, width=width).collect())
     assert got == sorted(_expected_words(rows, width))
 
 
@@ -58,7 +58,7 @@ def test_passages(spark, width):
 def test_bytes(spark, width):
     rows = list(enumerate(_texts(width)))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = sorted((r.id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in drop_repeated_bytes(df, width=width).collect())
+    got = sorted((r.row.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in drop_repeated_bytes(df, width=width).collect())
     assert got == sorted(_expected_bytes(rows, width))
 
 
@@ -67,9 +67,9 @@ def test_odd_tables(spark):
     rows = [(None, text, 1, "a"), (None, text, 1, "a"), (7, text, 2, None), (7, None, None, None), (8, "short text", 3, "b")]
     df = spark.createDataFrame(rows, "doc_id long, text string, row long, spans string")
     words = drop_repeated_passages(df, width=20)
-    assert sorted((str(r.id), r.n_words, r.n_removed) for r in words.collect()) == [
+    assert sorted((str(r.row.doc_id), r.n_words, r.n_removed) for r in words.collect()) == [
         ("7", 0, 0), ("7", 60, 60), ("8", 2, 0), ("None", 60, 60), ("None", 60, 60)]
     kept = drop_repeated_bytes(df)
-    assert sorted((str(r.id), r.n_bytes, r.n_removed) for r in kept.collect()) == [
+    assert sorted((str(r.row.doc_id), r.n_bytes, r.n_removed) for r in kept.collect()) == [
         ("7", 0, 0), ("7", len(text), len(text)), ("8", 10, 0), ("None", len(text), 0), ("None", len(text), 0)]
     assert drop_repeated_passages(df.limit(0)).count() == drop_repeated_bytes(df.limit(0)).count() == 0
