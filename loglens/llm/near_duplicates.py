@@ -132,6 +132,11 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, per
     return stored(full.select("a", "b", "x", "y").mapInArrow(_confirm(size, percent), "a binary, b binary"), "links")
 
 
+def _pairs(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Distinct unordered pairs of two columns, without pairs of equals."""
+    return df.filter(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``(row, id, n_shingles, component_id, root)`` per row: groups linked by similar texts.
 
@@ -141,8 +146,9 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``row`` is ``repeats.row_key`` of the input row, and ``root`` names the group (null: no words).
 
     Texts with equal sets are one class from the start. Within a bucket of equal bands, each class is
-    first compared with one other, so a group of n near copies needs n comparisons. Classes that this
-    leaves in different components are then compared with all of their bucket's other components.
+    first compared with the most central one, so a group of n near copies needs about n comparisons.
+    Classes that this leaves apart meet further members of the central one's component, one per band,
+    and those still apart then meet all other components of their buckets, so no link is lost.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows with equal ids
     stay separate texts; a null id never becomes a ``component_id`` if another id is reachable. An
@@ -154,20 +160,30 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = stored(profile.filter("node IS NOT NULL").select("node", "row", "signature").dropDuplicates(["node"]), "classes")
 
     banded = classes.select("node", "signature").mapInArrow(_bands, "band long, node binary")
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).filter("hub <> _last")
-    buckets = stored(banded.join(stored(shared.select("band", "hub"), "hubs"), "band"), "buckets")
-    near = buckets.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    near = stored(near, "pairs")
-    links = _links(near, classes, docs, size, percent)
-
-    joined = buckets.join(components(links), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    joined = stored(joined, "joined")
-    split = joined.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("_last")).filter("main <> _last")
-    rest = stored(joined.join(split.select("band", "main"), "band"), "rest")
-    apart = rest.filter("root <> main").select("band", F.col("node").alias("x"), F.col("root").alias("x_root")).join(rest, "band")
-    apart = apart.filter("x_root <> root AND (root = main OR x < node)")
-    apart = apart.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    links = links.union(_links(stored(apart.join(near, ["a", "b"], "left_anti"), "pairs"), classes, docs, size, percent))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    buckets = stored(banded.join(stored(shared, "shared"), "band"), "buckets")
+    # The class that meets most others is the likely origin of their copies.
+    met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
+    central = buckets.join(stored(met, "met"), "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("hub"))
+    hubs = stored(central.select("band", F.col("hub.node").alias("hub")), "hubs")
+    tested = stored(_pairs(buckets.join(hubs, "band"), "hub", "node"), "pairs")
+    links = _links(tested, classes, docs, size, percent)
+    for last in (False, True):
+        placed = buckets.join(components(links), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+        placed = stored(placed, "placed")
+        main = stored(placed.join(hubs, (placed.band == hubs.band) & (placed.node == hubs.hub)).select(placed.band, F.col("root").alias("main")), "main")
+        placed = placed.join(main, "band")
+        apart = placed.filter("root <> main").select("band", F.col("node").alias("x"), F.col("root").alias("x_root"))
+        if last:
+            others = placed.join(apart.select("band").distinct(), "band", "left_semi")
+            others = apart.join(others, "band").filter("x_root <> root AND (root = main OR x < node)")
+        else:
+            # Each band offers another member of the hub's component, so a class meets up to BANDS of them.
+            member = placed.filter("root = main").groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "node"), "node")).alias("m"))
+            others = apart.join(stored(member.select("band", F.col("m.node").alias("node")), "members"), "band")
+        fresh = stored(_pairs(others, "x", "node").join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = tested.union(fresh)
+        links = links.union(_links(fresh, classes, docs, size, percent))
 
     rows = profile.select("row", "id", "n_shingles", "node").join(components(links), "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
