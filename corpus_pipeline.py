@@ -15,7 +15,7 @@ from loglens.llm.quality import quality_measures
 from loglens.llm.repeats import row_key
 from loglens.llm.storage import stored
 from loglens.llm.substrings import drop_repeated_passages
-from loglens.llm.tokens import decode_ids, encode_texts, read_ranks
+from loglens.llm.tokens import encode_and_decode, read_ranks
 from loglens.sources.tables import read_table
 
 
@@ -50,11 +50,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit), and whether they decode to its text."""
-    ranks = read_ranks()
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
-    same = F.col("decoded") == F.encode(F.coalesce("row.row.text", F.lit("")), "UTF-8")
-    return decoded.select("row.row.doc_id", "row.row.lang", "row.row.source", (F.octet_length("row.ids") / 4).cast("long").alias("n_tokens"),
-                          "row.ids", same.alias("round_trip"))
+    done = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), read_ranks())
+    same = F.col("decoded") == F.encode(F.coalesce("row.text", F.lit("")), "UTF-8")
+    return done.select("row.doc_id", "row.lang", "row.source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       "ids", same.alias("round_trip"))
 
 
 STAGES = [

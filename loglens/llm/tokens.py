@@ -27,8 +27,10 @@ CHUNK = f"[{SPACE}]+(?![^{SPACE}])| ?[^{SPACE}]+|[{SPACE}]"
 #: A word takes one round per contraction. Longer pieces, rare and often junk, go to tiktoken's heap.
 MAX_ROUNDS = 400
 #: Chunks whose tokens a worker remembers, about 200 bytes each.
-REMEMBERED = 1_000_000
-TEXT_BYTES = 8 << 20
+REMEMBERED = 800_000
+#: Words contracted in one query, and bytes of text encoded at once; both bound a task's memory.
+QUERY_WORDS = 10_000
+TEXT_BYTES = 4 << 20
 
 CONTRACT = """
 WITH RECURSIVE state AS (
@@ -61,7 +63,7 @@ class Codec:
         self.split, self.chunk = regex.compile(PATTERN), re.compile(CHUNK)
         self.letter = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         halves = [(self.ranks.get(t[:i]), self.ranks.get(t[i:]), r) for t, r in self.ranks.items() for i in range(1, len(t))]
         merges = np.array([h for h in halves if None not in h], np.int32).reshape(-1, 3)
         self._table("merges", {"first": merges[:, 0], "second": merges[:, 1], "token": merges[:, 2]})
@@ -84,15 +86,16 @@ class Codec:
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def _learn(self, chunks: set[str]) -> None:
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
         missing = [c for c in chunks if c not in self.known]
+        if len(self.known) + len(missing) > REMEMBERED:
+            self.known.clear()
+            missing = list(chunks)
         parts = [[p.encode() for p in self.split.findall(c)] for c in missing]
         tokens = {p: self.ranks[p].to_bytes(4, "little") for part in parts for p in part if p in self.ranks}
         rest = {p for part in parts for p in part if p not in tokens}
         short = [p for p in rest if len(p) <= MAX_ROUNDS]
-        if short:
-            tokens.update(zip(short, self._contract(short)))
+        for i in range(0, len(short), QUERY_WORDS):
+            tokens.update(zip(short[i : i + QUERY_WORDS], self._contract(short[i : i + QUERY_WORDS])))
         if len(short) < len(rest):
             import tiktoken
 
@@ -103,10 +106,8 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [self.chunk.findall(t) for t in texts]
-        self._learn({c for part in chunks for c in part} - self.known.keys())
-        if any(c not in self.known for part in chunks for c in part):
-            self._learn({c for part in chunks for c in part})
-        return [b"".join([self.known[c] for c in part]) for part in chunks]
+        self._learn(set().union(*chunks))
+        return [b"".join(map(self.known.__getitem__, part)) for part in chunks]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that the ids stand for, put in order by the database."""
@@ -127,17 +128,29 @@ def _codec(ranks: bytes) -> Codec:
     return Codec(ranks)
 
 
-def _convert(df: DataFrame, source: str, out: str, convert, ranks: bytes) -> DataFrame:
+def _convert(df: DataFrame, source: str, ranks: bytes, **steps) -> DataFrame:
+    """Every row as a struct, and one binary column for each step, which takes the values of the one before."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, about 1 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
             for part, values in slices(batch, "_value", TEXT_BYTES):
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(convert(codec, values), pa.binary())], names=["row", out])
+                columns = [part.column("row")]
+                for step in steps.values():
+                    values = step(codec, values)
+                    columns.append(pa.array(values, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["row", *steps])
 
     packed = df.select(F.struct("*").alias("row"), F.col(source).alias("_value"))
-    return packed.mapInArrow(run, StructType([packed.schema["row"]]).add(out, BinaryType()))
+    schema = StructType([packed.schema["row"]])
+    for name in steps:
+        schema.add(name, BinaryType())
+    return packed.mapInArrow(run, schema)
+
+
+def _encode(codec: Codec, texts: list[bytes]) -> list[bytes]:
+    return codec.encode([t.decode("utf-8", "replace") for t in texts])
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -153,19 +166,22 @@ def encode_texts(df: DataFrame, ranks: bytes, text_col: str = "text") -> DataFra
     alone, lowest rank first; special tokens are ordinary text. Null and empty texts give no ids. An
     empty table gives an empty result; the packed row keeps columns of any name.
     """
-    return _convert(df, text_col, "ids", lambda codec, texts: codec.encode([t.decode("utf-8", "replace") for t in texts]), ranks)
+    return _convert(df, text_col, ranks, ids=_encode)
 
 
 def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
     """``(row, decoded)``: every input row as a struct, and the bytes its token ids stand for (null: none)."""
-    return _convert(df, ids_col, "decoded", Codec.decode, ranks)
+    return _convert(df, ids_col, ranks, decoded=Codec.decode)
+
+
+def encode_and_decode(df: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """``(row, ids, decoded)``: ``encode_texts`` and then ``decode_ids`` of its ids, in one task."""
+    return _convert(df, text_col, ranks, ids=_encode, decoded=Codec.decode)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text decoded from them."""
-    ranks = read_ranks()
-    encoded = encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = decode_ids(encoded.select("row.doc_id", "ids"), ranks)
-    return decoded.select(
-        "row.doc_id", (F.octet_length("row.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("row.ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    done = encode_and_decode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), read_ranks())
+    return done.select(
+        "row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
