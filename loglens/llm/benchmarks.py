@@ -91,7 +91,8 @@ def leaks(words: np.ndarray, items: Items, percent: int) -> Iterator[tuple[int,
         return
     shingles = window_ids(words, 1, SHINGLE, np.arange(len(words) - SHINGLE + 1))
     hits = np.flatnonzero(items.seen[shingles & np.uint64(len(items.seen) - 1)])
-    hits = hits[np.isin(shingles[hits], items.known)]
+    place = np.minimum(np.searchsorted(items.known, shingles[hits]), len(items.known) - 1)
+    hits = hits[items.known[place] == shingles[hits]]
     sizes = np.unique(items.sizes)
     for chunk in np.unique(hits // REGION):
         own = hits[hits // REGION == chunk]
