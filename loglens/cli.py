@@ -74,6 +74,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     fn = JOBS[args.job]
     params = inspect.signature(fn).parameters
+    unknown = [f"--{o}" for o in OPTIONS if getattr(args, o) is not None and o not in params and o != "output"]
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(unknown)}")
     spark = build_session(f"loglens-{args.job}", args.master)
     positional = [spark]
     if "base" in params:
@@ -85,7 +88,9 @@ def main(argv: list[str] | None = None) -> int:
             annotation = str(params[opt].annotation)
             kwargs[opt] = int(value) if annotation in ("int", "<class 'int'>") else value
     result = fn(*positional, **kwargs)
-    if not kwargs.get("output"):
+    if args.output and "output" not in params:
+        result.write.parquet(args.output)
+    elif not args.output:
         result.show(args.show, truncate=False)
     return 0
 

@@ -67,20 +67,28 @@ def train_logistic(
     """``(idx, weight)`` after ``iterations`` rounds of gradient descent from zero.
 
     Round t moves every weight by ``-step / sqrt(t) * mean((sigmoid(w . x) - y) * x)`` over
-    the round's samples. With ``fraction < 1`` each round uses the samples whose seeded hash
-    of ``(seed, t, sample_id)`` falls under ``fraction``: a repeatable subset of about that
-    share. No intercept or penalty; every round runs. The weights (one row per feature) are
+    the round's samples. With ``fraction < 1`` each round uses the samples whose hash of seed,
+    round, content and occurrence number falls under ``fraction``: a subset of about that share
+    that does not depend on how the input is split. No intercept or penalty; every round runs. The weights (one row per feature) are
     checkpointed every ``checkpoint_every`` rounds, which keeps each round's plan short.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
     # Fix the sample ids and cut the encoding lineage before the rounds reuse it.
-    samples = encoded.select("sample_id", "label", "indices").checkpoint(eager=True)
+    samples = encoded.select("sample_id", "label", "indices")
+    if fraction < 1.0:
+        copies = encoded.groupBy("label", "indices").agg(F.count(F.lit(1)).alias("n"))
+        each = copies.select("label", "indices", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+        samples = each.select(
+            F.monotonically_increasing_id().alias("sample_id"), "label", "indices", F.xxhash64("label", "indices", "copy").alias("drawn"))
+    else:
+        samples = samples.withColumn("drawn", F.lit(0).cast("long"))
+    samples = samples.checkpoint(eager=True)
     # Pairs are partitioned by sample once: the per-sample margin sum and the join of errors
     # back to pairs then need no further shuffle of the pairs.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        samples.select("sample_id", "label", F.explode("indices").alias("idx"))
+        samples.select("sample_id", "label", "drawn", F.explode("indices").alias("idx"))
         .repartition(parts, "sample_id")
         .persist()
     )
@@ -89,7 +97,7 @@ def train_logistic(
     total = float(samples.count()) if fraction >= 1.0 else None
     for t in range(1, iterations + 1):
         if fraction < 1.0:
-            draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.col("sample_id")), F.lit(1_000_000))
+            draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.col("drawn")), F.lit(1_000_000))
             chosen = draw < F.lit(int(fraction * 1_000_000))
             used = samples.filter(chosen)
             used_pairs = pairs.filter(chosen)
@@ -106,7 +114,7 @@ def train_logistic(
             # A round without samples has no gradient; the floor of 1 only avoids 0 / 0.
             "idx", (F.col("w") - F.lit(rate) * F.coalesce(F.col("g"), F.lit(0.0)) / F.greatest(n, F.lit(1.0))).alias("w")
         )
-        if checkpoint_every and t % checkpoint_every == 0 and t < iterations:
+        if t == iterations or (checkpoint_every and t % checkpoint_every == 0):
             weights = weights.checkpoint(eager=True)
     pairs.unpersist()
     return weights.select("idx", F.col("w").alias("weight"))

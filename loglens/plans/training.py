@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import ml
+from loglens.session import scratch_path
 from loglens.sources.tables import read_table
 from loglens.sources.text import write_delimited
 
@@ -45,11 +46,11 @@ def train_logistic_sampled(spark: SparkSession, base: str, fraction: float = 0.1
 
 
 def feature_weights(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Weight per feature name; optionally written as ``feature<TAB>weight`` lines."""
+    """Weight per feature name; written as ``feature<TAB>weight`` lines."""
     weights, dictionary = _train(spark, base)
     named = ml.feature_weights(weights, dictionary)
-    if output:
-        write_delimited(named, output, "\t", sort_by=["feature"], mode="overwrite")
+    output = output or scratch_path(spark, "feature-weights")
+    write_delimited(named, output, "\t", sort_by=["feature"], mode="overwrite")
     return named
 
 

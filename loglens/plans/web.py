@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import iplookup, web
 from loglens.operators.ordering import top_k
+from loglens.session import scratch_path
 from loglens.sources.tables import read_table
 from loglens.sources.text import write_by_key
 
@@ -35,11 +36,11 @@ def top_urls_per_host(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
 
 
 def url_hits_by_host_folders(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Per-URL hits with a known host; optionally written as one folder per host."""
+    """Per-URL hits with a known host; written as one folder per host."""
     hits = web.url_hits(_log(spark, base).select("url")).filter(F.col("host").isNotNull())
     out = hits.select("host", "url", "hits")
-    if output:
-        write_by_key(out, "host", output, fmt="parquet")
+    output = output or scratch_path(spark, "url-hits-by-host-folders")
+    write_by_key(out, "host", output, fmt="parquet")
     return out
 
 
