@@ -7,7 +7,9 @@ packet, about a tenth of the rows that single windows would need:
 1. Names of pieces are counted; only packets whose piece occurs again go on.
 2. Packets with equal text are counted. One of each distinct text stands for its copies, so a
    passage copied a million times is compared once.
-3. Where one piece has several distinct packets, the windows of those are compared one by one.
+3. Where one piece has several distinct packets, those are cut into blocks of neighbouring windows,
+   aligned at the piece and named by the text that all windows of a block share. Only blocks that
+   agree in it and differ around it are compared window by window.
 
 All counting is by hash aggregation, which combines inside each task first, and all look-ups are
 joins that adaptive execution can split, so a passage found in a third of all texts needs no task
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.hashing import slices, window_ids
+from loglens.llm.hashing import join_ids, slices, window_ids
 from loglens.llm.storage import stored
 
 
@@ -64,6 +66,11 @@ def _packets(units: Units, width: int) -> tuple[np.ndarray, ...]:
     return text[new], at[new], np.diff(np.append(new, len(at))), units.name[at[new]]
 
 
+def _digest(units: Units, width: int, at: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Identifies the text under ``n`` neighbouring windows from ``at`` on."""
+    return _ids(units, width, at) * np.uint64(3) + _ids(units, width, at + n - 1) + n.astype(np.uint64)
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
@@ -78,10 +85,9 @@ def _emit(sketch: Sketch, width: int, whole: bool) -> Callable[[Iterator[pa.Reco
                     continue
                 columns = {"name": _signed(name.astype(np.uint64))}
                 if whole:
-                    packet = _ids(units, width, at) * np.uint64(3) + _ids(units, width, at + n - 1) + n.astype(np.uint64)
                     owner = pa.array(text)
                     columns |= {
-                        "packet": _signed(packet),
+                        "packet": _signed(_digest(units, width, at, n)),
                         "row": part.column("row").take(owner),
                         "id": part.column("id").take(owner),
                         "first": pa.array((at - units.first[text]).astype(np.int32)),
@@ -92,8 +98,8 @@ def _emit(sketch: Sketch, width: int, whole: bool) -> Callable[[Iterator[pa.Reco
     return run
 
 
-def _open_windows(sketch: Sketch, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Single windows of the packets listed in ``heads``, next to their texts."""
+def _open(sketch: Sketch, width: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts the packets listed in ``heads``, next to their texts, into blocks of at most ``size`` windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,22 +108,38 @@ def _open_windows(sketch: Sketch, width: int) -> Callable[[Iterator[pa.RecordBat
                 lists = part.column("heads")
                 heads = lists.flatten()
                 text = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-                first, n, copies = (heads.field(k).to_numpy() for k in ("first", "n", "copies"))
+                first, n = heads.field("first").to_numpy(), heads.field("n").to_numpy()
                 each = np.repeat(np.arange(len(text)), n)
-                at = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-                owner = pa.array(text[each])
+                at = units.first[text[each]] + first[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
+                place = (at - units.piece[at]) % size
+                new = np.flatnonzero((place == 0) | (np.diff(each, prepend=-1) != 0))
+                n = np.diff(np.append(new, len(at)))
+                head, at, place = each[new], at[new], place[new]
+                name = heads.field("name").to_numpy()[head]
+                if size > 1:
+                    shared = _ids(units, width - size + 1, at - place + size - 1)
+                    name = join_ids(name.view(np.uint64), shared)
+                owner = pa.array(text[head])
                 yield pa.RecordBatch.from_pydict({
-                    "name": heads.field("name").take(pa.array(each)),
-                    "window": _signed(_ids(units, width, units.first[text[each]] + at)),
-                    "row": part.column("row").take(owner),
-                    "id": part.column("id").take(owner),
-                    "first": pa.array(at.astype(np.int32)),
-                    "copies": pa.array(copies[each]),
-                })
+                    "name": _signed(name), "packet": _signed(_digest(units, width, at, n)),
+                    "row": part.column("row").take(owner), "id": part.column("id").take(owner),
+                    "first": pa.array((at - units.first[text[head]]).astype(np.int32)), "n": pa.array(n.astype(np.int32)),
+                    "copies": heads.field("copies").take(pa.array(head))})
 
     return run
 
 
+def _compare(packets: DataFrame, width: int, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """The spans of packets that repeat others in full, and one of each distinct packet with its copies."""
+    place = F.struct("id", "first", "row")
+    distinct = stored(packets.groupBy("name", "packet").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("members"),
+        F.min(F.struct("id", "first", "row", "n")).alias("head")), "distinct")
+    copied = distinct.filter("members > 1").select("name", "packet", F.struct("head.id", "head.first", "head.row").alias("earliest"))
+    whole = packets.join(copied, ["name", "packet"]).filter(place > F.col("earliest") if keep_first else F.col("copies") == 1)
+    return whole.select("row", "first", (F.col("first") + F.col("n") + (width - 1)).alias("last")), distinct
+
+
 def repeated_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch: Sketch, keep_first: bool) -> DataFrame:
     """``(row, spans)``: the unit ranges of each text that lie in repeated windows.
 
@@ -128,34 +150,24 @@ def repeated_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch
     """
     id_type = df.schema[id_col].dataType.simpleString()
     docs = df.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    place = F.struct("id", "first", "row")
 
     names = docs.mapInArrow(_emit(sketch, width, False), "name long")
     again = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
     schema = f"name long, packet long, row long, id {id_type}, first int, n int"
     packets = docs.mapInArrow(_emit(sketch, width, True), schema).join(stored(again, "names"), "name", "left_semi")
-    packets = stored(packets, "packets")
-
-    head = F.min(F.struct("id", "first", "row", "n")).alias("head")
-    distinct = packets.groupBy("name", "packet").agg(F.count(F.lit(1)).alias("copies"), head)
-    copied = distinct.filter("copies > 1").select(
-        "name", "packet", F.struct("head.id", "head.first", "head.row").alias("earliest"))
-    whole = packets.join(stored(copied, "copied"), ["name", "packet"])
-    if keep_first:
-        whole = whole.filter(place > F.col("earliest"))
-    whole = whole.select("row", "first", (F.col("first") + F.col("n") + (width - 1)).alias("last"))
-
-    varied = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
-    heads = distinct.join(stored(varied, "varied"), "name", "left_semi").groupBy(F.col("head.row").alias("row")).agg(
-        F.collect_list(F.struct("name", "head.first", "head.n", "copies")).alias("heads"))
-    schema = f"name long, window long, row long, id {id_type}, first int, copies long"
-    opened = docs.dropDuplicates(["row"]).join(heads, "row").select("row", "id", "text", "heads")
-    windows = stored(opened.mapInArrow(_open_windows(sketch, width), schema), "windows")
-    same = windows.groupBy("name", "window").agg(F.sum("copies").alias("total"), F.min(place).alias("earliest"))
-    single = windows.join(stored(same.filter("total > 1"), "same"), ["name", "window"])
-    single = single.filter(place > F.col("earliest")) if keep_first else single.filter("copies = 1")
-    single = single.select("row", "first", (F.col("first") + width).alias("last"))
-    return whole.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    packets = stored(packets, "packets").withColumn("copies", F.lit(1).cast("long"))
+    spans, distinct = _compare(packets, width, keep_first)
+
+    texts = docs.dropDuplicates(["row"])
+    for size in sorted({max(1, width // 12), 1}, reverse=True):
+        varied = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
+        heads = distinct.join(varied, "name", "left_semi").groupBy(F.col("head.row").alias("row")).agg(
+            F.collect_list(F.struct("name", "head.first", "head.n", "copies")).alias("heads"))
+        opened = texts.join(heads, "row").select("row", "id", "text", "heads")
+        blocks = stored(opened.mapInArrow(_open(sketch, width, size), f"{schema}, copies long"), "blocks")
+        more, distinct = _compare(blocks, width, keep_first)
+        spans = spans.union(more)
+    return spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def with_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch: Sketch, keep_first: bool) -> DataFrame:
