@@ -115,10 +115,8 @@ def _open(sketch: Sketch, width: int, size: int) -> Callable[[Iterator[pa.Record
                 new = np.flatnonzero((place == 0) | (np.diff(each, prepend=-1) != 0))
                 n = np.diff(np.append(new, len(at)))
                 head, at, place = each[new], at[new], place[new]
-                name = heads.field("name").to_numpy()[head]
-                if size > 1:
-                    shared = _ids(units, width - size + 1, at - place + size - 1)
-                    name = join_ids(name.view(np.uint64), shared)
+                name = heads.field("name").to_numpy()[head].view(np.uint64)
+                name = join_ids(name, _ids(units, width - size + 1, at - place + size - 1))
                 owner = pa.array(text[head])
                 yield pa.RecordBatch.from_pydict({
                     "name": _signed(name), "packet": _signed(_digest(units, width, at, n)),
@@ -129,6 +127,12 @@ def _open(sketch: Sketch, width: int, size: int) -> Callable[[Iterator[pa.Record
     return run
 
 
+def _again(packets: DataFrame) -> DataFrame:
+    """The names that more than one packet has."""
+    names = packets.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
+    return stored(names, "names")
+
+
 def _compare(packets: DataFrame, width: int, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     """The spans of packets that repeat others in full, and one of each distinct packet with its copies."""
     place = F.struct("id", "first", "row")
@@ -152,19 +156,19 @@ def repeated_spans(df: DataFrame, id_col: str, text_col: str, width: int, sketch
     docs = df.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     names = docs.mapInArrow(_emit(sketch, width, False), "name long")
-    again = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
+    again = _again(names)
     schema = f"name long, packet long, row long, id {id_type}, first int, n int"
-    packets = docs.mapInArrow(_emit(sketch, width, True), schema).join(stored(again, "names"), "name", "left_semi")
+    packets = docs.mapInArrow(_emit(sketch, width, True), schema).join(again, "name", "left_semi")
     packets = stored(packets, "packets").withColumn("copies", F.lit(1).cast("long"))
     spans, distinct = _compare(packets, width, keep_first)
 
     texts = docs.dropDuplicates(["row"])
     for size in sorted({max(1, width // 12), 1}, reverse=True):
-        varied = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name")
-        heads = distinct.join(varied, "name", "left_semi").groupBy(F.col("head.row").alias("row")).agg(
+        heads = distinct.join(_again(distinct), "name", "left_semi").groupBy(F.col("head.row").alias("row")).agg(
             F.collect_list(F.struct("name", "head.first", "head.n", "copies")).alias("heads"))
         opened = texts.join(heads, "row").select("row", "id", "text", "heads")
         blocks = stored(opened.mapInArrow(_open(sketch, width, size), f"{schema}, copies long"), "blocks")
+        blocks = stored(blocks.join(_again(blocks), "name", "left_semi"), "packets")
         more, distinct = _compare(blocks, width, keep_first)
         spans = spans.union(more)
     return spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
