@@ -10,8 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are worked on in slices of about this many bytes: their arrays fit a core's cache, and memory is bounded by the
-#: slice or by the longest single text.
+#: Texts are worked on in slices of about this many bytes, whose arrays fit a core's cache. A task's
+#: memory is bounded by the slice or by the longest single text.
 SLICE_BYTES = 1 << 18
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
