@@ -17,52 +17,53 @@ from loglens.sources.tables import read_table
 #: Phrases that name a license beyond doubt, as consecutive words.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, keyword that a text must hold, name as a pattern over words, versions ("-": none).
+#: Label, keywords, name as a pattern over words, versions ("-": none). Whatever the name matches holds
+#: one of the keywords at the start of a word, so texts without any of them need no search.
 LICENSES = """
-agpl        | affero     | (?:gnu )?(?:affero general public|agpl)                                        | 1 3
-lgpl        | l          | (?:gnu )?(?:(?:lesser|library) general public|lgpl)                            | 2 2.1 3
-gpl         | g          | (?:gnu )?(?:general public|gpl)                                                | 1 2 3
-fdl         | doc        | (?:gnu )?(?:free documentation|fdl|gfdl)                                       | 1.1 1.2 1.3
-apache      | apache     | apache(?: software)?                                                           | 1 1.1 2 2.0
-mpl         | m          | (?:mozilla public|mpl)                                                         | 1 1.1 2
-epl         | e          | (?:eclipse public|epl)                                                         | 1 2
-cddl        | d          | (?:common development and distribution|cddl)                                   | 1 1.1
-cpl         | common     | common public                                                                  | 1
-eupl        | eu         | (?:european union public|eupl)                                                 | 1.1 1.2
-osl         | open       | open software                                                                  | 1 2 2.1 3
-afl         | academic   | academic free                                                                  | 1.2 2 2.1 3
-artistic    | artistic   | artistic                                                                       | 1 2
-bsd-2       | clause     | (?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)                   | -
-bsd-3       | clause     | (?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd) | -
-bsd-4       | clause     | (?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)                   | -
-bsd         | bsd        | (?:berkeley software distribution|bsd)                                         | -
-mit         | mit        | (?:mit|expat|mit x11)                                                          | -
-mit-0       | mit        | (?:mit 0|mit no attribution)                                                   | -
-isc         | isc        | isc                                                                            | -
-zlib        | zlib       | (?:zlib|zlib libpng)                                                           | -
-boost       | boost      | boost(?: software)?                                                            | 1
-unlicense   | unlicense  | unlicense                                                                      | -
-wtfpl       | wtfpl      | wtfpl                                                                          | 2
-python      | python     | (?:python software foundation|python|psf)                                      | 2
-php         | php        | php                                                                            | 3 3.01
-ruby        | ruby       | ruby                                                                           | -
-openssl     | openssl    | openssl                                                                        | -
-postgresql  | postgresql | postgresql                                                                     | -
-unicode     | unicode    | unicode(?: data files and software)?                                           | 3
-ofl         | o          | (?:sil open font|open font|ofl)                                                | 1 1.1
-odbl        | o          | (?:open database|odbl)                                                         | 1
-cc0         | cc0        | (?:creative commons )?cc0                                                      | 1
-cc-by-nc-nd | cc         | cc by nc nd                                                                    | 2 2.5 3 4
-cc-by-nc-sa | cc         | cc by nc sa                                                                    | 2 2.5 3 4
-cc-by-nc    | cc         | cc by nc                                                                       | 2 2.5 3 4
-cc-by-nd    | cc         | cc by nd                                                                       | 2 2.5 3 4
-cc-by-sa    | cc         | cc by sa                                                                       | 2 2.5 3 4
-cc-by       | cc         | cc by                                                                          | 2 2.5 3 4
-cc-by-nc-nd | commons    | creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?  | 2 2.5 3 4
-cc-by-nc-sa | commons    | creative commons attribution non ?commercial share ?alike                      | 2 2.5 3 4
-cc-by-nc    | commons    | creative commons attribution non ?commercial                                   | 2 2.5 3 4
-cc-by-sa    | commons    | creative commons attribution share ?alike                                      | 2 2.5 3 4
-cc-by       | commons    | creative commons attribution                                                   | 2 2.5 3 4
+agpl        | affero, agpl                          | (?:gnu )?(?:affero general public|agpl)                                        | 1 3
+lgpl        | lesser general, library general, lgpl | (?:gnu )?(?:(?:lesser|library) general public|lgpl)                            | 2 2.1 3
+gpl         | general public, gpl                   | (?:gnu )?(?:general public|gpl)                                                | 1 2 3
+fdl         | free documentation, fdl, gfdl         | (?:gnu )?(?:free documentation|fdl|gfdl)                                       | 1.1 1.2 1.3
+apache      | apache                                | apache(?: software)?                                                           | 1 1.1 2 2.0
+mpl         | mozilla, mpl                          | (?:mozilla public|mpl)                                                         | 1 1.1 2
+epl         | eclipse, epl                          | (?:eclipse public|epl)                                                         | 1 2
+cddl        | common development, cddl              | (?:common development and distribution|cddl)                                   | 1 1.1
+cpl         | common public                         | common public                                                                  | 1
+eupl        | european union, eupl                  | (?:european union public|eupl)                                                 | 1.1 1.2
+osl         | open software                         | open software                                                                  | 1 2 2.1 3
+afl         | academic free                         | academic free                                                                  | 1.2 2 2.1 3
+artistic    | artistic                              | artistic                                                                       | 1 2
+bsd-2       | bsd                                   | (?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)                   | -
+bsd-3       | bsd                                   | (?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd) | -
+bsd-4       | bsd                                   | (?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)                   | -
+bsd         | berkeley software, bsd                | (?:berkeley software distribution|bsd)                                         | -
+mit         | mit, expat                            | (?:mit|expat|mit x11)                                                          | -
+mit-0       | mit                                   | (?:mit 0|mit no attribution)                                                   | -
+isc         | isc                                   | isc                                                                            | -
+zlib        | zlib                                  | (?:zlib|zlib libpng)                                                           | -
+boost       | boost                                 | boost(?: software)?                                                            | 1
+unlicense   | unlicense                             | unlicense                                                                      | -
+wtfpl       | wtfpl                                 | wtfpl                                                                          | 2
+python      | python, psf                           | (?:python software foundation|python|psf)                                      | 2
+php         | php                                   | php                                                                            | 3 3.01
+ruby        | ruby                                  | ruby                                                                           | -
+openssl     | openssl                               | openssl                                                                        | -
+postgresql  | postgresql                            | postgresql                                                                     | -
+unicode     | unicode                               | unicode(?: data files and software)?                                           | 3
+ofl         | sil open, open font, ofl              | (?:sil open font|open font|ofl)                                                | 1 1.1
+odbl        | open database, odbl                   | (?:open database|odbl)                                                         | 1
+cc0         | cc0                                   | (?:creative commons )?cc0                                                      | 1
+cc-by-nc-nd | cc by                                 | cc by nc nd                                                                    | 2 2.5 3 4
+cc-by-nc-sa | cc by                                 | cc by nc sa                                                                    | 2 2.5 3 4
+cc-by-nc    | cc by                                 | cc by nc                                                                       | 2 2.5 3 4
+cc-by-nd    | cc by                                 | cc by nd                                                                       | 2 2.5 3 4
+cc-by-sa    | cc by                                 | cc by sa                                                                       | 2 2.5 3 4
+cc-by       | cc by                                 | cc by                                                                          | 2 2.5 3 4
+cc-by-nc-nd | creative commons                      | creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?  | 2 2.5 3 4
+cc-by-nc-sa | creative commons                      | creative commons attribution non ?commercial share ?alike                      | 2 2.5 3 4
+cc-by-nc    | creative commons                      | creative commons attribution non ?commercial                                   | 2 2.5 3 4
+cc-by-sa    | creative commons                      | creative commons attribution share ?alike                                      | 2 2.5 3 4
+cc-by       | creative commons                      | creative commons attribution                                                   | 2 2.5 3 4
 """
 
 #: How a name is used, most telling first: confidence, and the pattern around the name and its version.
@@ -73,7 +74,7 @@ USES = (
     (0.8, "{name}(?: international)?(?: public)? licen[cs]e{version}"),
 )
 #: Names that are clear on their own, without any word around them.
-BARE = ("cc", "affero", "unlicense", "wtfpl")
+BARE = ("cc by", "affero, agpl", "unlicense", "wtfpl")
 
 #: Notices that fix rights without naming a license: confidence, label, keyword, pattern.
 NOTICES = (
@@ -86,19 +87,25 @@ NOTICES = (
 )
 
 @lru_cache(maxsize=1)
-def rules() -> list[tuple[float, str, bytes, re.Pattern]]:
-    """All rules, first the most telling: confidence, label, keyword, pattern over single-spaced words."""
+def rules() -> list[tuple[float, str, frozenset[bytes], re.Pattern]]:
+    """All rules, first the most telling: confidence, label, keywords, pattern over single-spaced words."""
     made = []
     for line in LICENSES.strip().splitlines():
-        label, keyword, name, versions = (part.strip() for part in line.split(" | "))
-        uses = USES + ((0.7, "{name}{version}"),) * (keyword in BARE)
+        label, keywords, name, versions = (part.strip() for part in line.split(" | "))
+        uses = USES + ((0.7, "{name}{version}"),) * (keywords in BARE)
         for version in [*reversed(versions.split()), "-"] if versions != "-" else ["-"]:
             number = "" if version == "-" else "(?: version| v)? ?v?" + version.replace(".", " ")
             for weight, use in uses:
-                made.append((weight + 0.001 * (version != "-"), label + ("" if version == "-" else "-" + version), keyword, use.format(name=name, version=number)))
+                made.append((weight + 0.001 * (version != "-"), label + ("" if version == "-" else "-" + version), keywords, use.format(name=name, version=number)))
     made += NOTICES
     made.sort(key=lambda r: -r[0])
-    return [(w, label, keyword.encode(), re.compile(f"(?<= ){pattern}(?= )".encode())) for w, label, keyword, pattern in made]
+    return [(w, label, frozenset(f" {k}".encode() for k in keywords.split(", ")), re.compile(f"(?<= ){pattern}(?= )".encode())) for w, label, keywords, pattern in made]
+
+
+@lru_cache(maxsize=1)
+def all_keywords() -> frozenset[bytes]:
+    """The keywords of all rules."""
+    return frozenset().union(*(keywords for _, _, keywords, _ in rules()))
 
 
 def detect(words: bytes) -> list[tuple[int, int, float, str]]:
@@ -107,7 +114,8 @@ def detect(words: bytes) -> list[tuple[int, int, float, str]]:
     Rules run in order. A detection inside the range of an earlier one is another reading of the
     same notice and is dropped, as is one that an equally sure but longer one contains.
     """
-    found = [(w, m.start(), m.end(), label) for w, label, keyword, pattern in rules() if keyword in words for m in pattern.finditer(words)]
+    held = {k for k in all_keywords() if k in words}
+    found = [(w, m.start(), m.end(), label) for w, label, keywords, pattern in rules() if not held.isdisjoint(keywords) for m in pattern.finditer(words)]
     kept: list[tuple[int, int, float, str]] = []
     for weight, start, end, label in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1], f[3])):
         if not any(a <= start and end <= b for a, b, _, _ in kept):

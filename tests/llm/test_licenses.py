@@ -3,7 +3,7 @@
 import random
 import re
 
-from loglens.llm.licenses import PHRASES, license_notices, rules
+from loglens.llm.licenses import LICENSES, PHRASES, detect, license_notices, rules
 
 NOTICES = {
     "Released under the MIT License.": "mit",
@@ -13,6 +13,48 @@ NOTICES = {
     "GNU Lesser General Public License v2.1": "lgpl-2.1",
     "the weather permits a walk": "",
 }
+#: Every way to write each license's name.
+NAMES = {
+    "agpl": "gnu affero general public, affero general public, gnu agpl, agpl",
+    "lgpl": "gnu lesser general public, library general public, lgpl",
+    "gpl": "gnu general public, general public, gnu gpl, gpl",
+    "fdl": "gnu free documentation, free documentation, fdl, gfdl",
+    "apache": "apache, apache software",
+    "mpl": "mozilla public, mpl",
+    "epl": "eclipse public, epl",
+    "cddl": "common development and distribution, cddl",
+    "cpl": "common public",
+    "eupl": "european union public, eupl",
+    "osl": "open software",
+    "afl": "academic free",
+    "artistic": "artistic",
+    "bsd-2": "bsd 2 clause, bsd two clause, 2 clause bsd, two clause bsd, simplified bsd",
+    "bsd-3": "bsd 3 clause, bsd three clause, 3 clause bsd, three clause bsd, new bsd, modified bsd, revised bsd",
+    "bsd-4": "bsd 4 clause, bsd four clause, 4 clause bsd, four clause bsd, original bsd",
+    "bsd": "berkeley software distribution, bsd",
+    "mit": "mit, expat, mit x11",
+    "mit-0": "mit 0, mit no attribution",
+    "isc": "isc",
+    "zlib": "zlib, zlib libpng",
+    "boost": "boost, boost software",
+    "unlicense": "unlicense",
+    "wtfpl": "wtfpl",
+    "python": "python software foundation, python, psf",
+    "php": "php",
+    "ruby": "ruby",
+    "openssl": "openssl",
+    "postgresql": "postgresql",
+    "unicode": "unicode, unicode data files and software",
+    "ofl": "sil open font, open font, ofl",
+    "odbl": "open database, odbl",
+    "cc0": "creative commons cc0, cc0",
+    "cc-by-nc-nd": "cc by nc nd, creative commons attribution noncommercial noderivs, creative commons attribution non commercial no derivative works",
+    "cc-by-nc-sa": "cc by nc sa, creative commons attribution noncommercial sharealike, creative commons attribution non commercial share alike",
+    "cc-by-nc": "cc by nc, creative commons attribution noncommercial",
+    "cc-by-nd": "cc by nd",
+    "cc-by-sa": "cc by sa, creative commons attribution sharealike",
+    "cc-by": "cc by, creative commons attribution",
+}
 
 
 def test_phrases_match_a_word_search(spark):
@@ -36,3 +78,11 @@ def test_typical_notices(spark):
     df = spark.createDataFrame([(t,) for t in NOTICES], "text string")
     assert {r.row.text: r.labels for r in license_notices(df).collect()} == NOTICES
     assert len(rules()) > 300
+
+
+def test_each_name_is_found_without_other_words():
+    assert set(NAMES) == {line.split(" | ")[0].strip() for line in LICENSES.strip().splitlines()}
+    for label, names in NAMES.items():
+        for name in names.split(", "):
+            for use in ("spdx license identifier {}", "released under the {}", "under {}", "{} license"):
+                assert {d[3] for d in detect(f" {use.format(name)} ".encode())} == {label}, (name, use)
