@@ -124,8 +124,7 @@ def detect(words: bytes) -> list[tuple[int, int, float, str]]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    phrases = [(re.compile(f"(?<= ){p}(?= )".encode()), label) for p, label in PHRASES.items()]
-    hint = re.compile(b"licen[cs]e|spdx|copyright|cc by|cc0|agpl|wtfpl|reserved|public domain|permission|redistribution")
+    phrases = [(p.encode(), re.compile(f"(?<= ){p}(?= )".encode()), label) for p, label in PHRASES.items()]
     names = [f.split()[0] for f in FOUND.split(", ")]
     for batch in batches:
         for part, texts in slices(batch, "_text"):
@@ -133,10 +132,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in texts:
                 words = re.sub(b" {2,}", b" ", b" " + letters(text) + b" ")
                 total = max(0, words.count(b" ") - 1)
-                if not hint.search(words):
-                    rows.append((total, 0, None, None, "", "", 0.0))
-                    continue
-                base = [(m.start(), label) for pattern, label in phrases for m in pattern.finditer(words)]
+                base = [(m.start(), label) for phrase, pattern, label in phrases if phrase in words for m in pattern.finditer(words)]
                 more = detect(words)
                 places = [words.count(b" ", 0, f(base)[0]) - 1 for f in (min, max)] if base else [None, None]
                 labels = {label for _, label in base}

@@ -11,6 +11,9 @@ NOTICES = {
     "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
     "This work is CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa-4",
     "GNU Lesser General Public License v2.1": "lgpl-2.1",
+    "Released under the GPL version 3": "gpl-3",
+    "distributed under the Apache 2.0": "apache-2.0",
+    "available under Creative Commons Attribution 4.0": "cc-by-4",
     "the weather permits a walk": "",
 }
 #: Every way to write each license's name.
