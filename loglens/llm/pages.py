@@ -30,6 +30,8 @@ FURNITURE = frozenset("""ad ads advert advertisement aside banner breadcrumb bre
 MAIN = frozenset("article content entry main post story".split())
 
 PATH, WORDS, EXTRA, HIDDEN = 128, 32, 4, 16
+#: Blocks of a training page that are learned from in one go; a longer page is learned in several parts.
+STRETCH = 300
 
 
 @dataclass
@@ -92,7 +94,7 @@ def features(page: list[Leaf]) -> np.ndarray:
     for i, leaf in enumerate(page):
         rows[i, [crc32(n.encode()) % PATH for n in leaf.path]] = 1
         words = leaf.text.split()
-        np.add.at(rows[i], [PATH + crc32(w.lower().encode("utf-8", "replace")) % WORDS for w in words[:200]], 1 / min(200, len(words)))
+        np.add.at(rows[i], [PATH + crc32(w.lower().encode("utf-8", "replace")) % WORDS for w in words], 1 / len(words))
         rows[i, PATH + WORDS :] = np.log1p(len(words)) / 5, leaf.linked, i / len(page), 1
     return rows
 
@@ -207,6 +209,12 @@ def varied(html: str, rng: np.random.Generator) -> str:
     return html
 
 
+def examples(page: list[Leaf]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of all leaves, in parts of at most STRETCH leaves, which bounds the memory of training."""
+    x, y = features(page), label(page)
+    return [(x[i : i + STRETCH], y[i : i + STRETCH]) for i in range(0, len(page), STRETCH)]
+
+
 def fit_labeller(df: DataFrame, html_col: str = "html", sample: int = 200, max_chars: int = 100_000) -> dict[str, np.ndarray]:
     """Weights learned from at most ``sample`` pages of up to ``max_chars`` characters, the same for equal tables.
 
@@ -217,7 +225,7 @@ def fit_labeller(df: DataFrame, html_col: str = "html", sample: int = 200, max_c
     rows = df.select(page).filter(F.length("html").between(1, max_chars)).orderBy(F.xxhash64("html"), "html").limit(sample).collect()
     rng = np.random.default_rng(1)
     pages = [p for r in rows for p in (leaves(r.html), leaves(varied(r.html, rng)), leaves(varied(r.html, rng))) if p]
-    return train([(features(p)[:300], label(p)[:300]) for p in pages])
+    return train([part for p in pages for part in examples(p)])
 
 
 def _extract(model: dict[str, np.ndarray]):

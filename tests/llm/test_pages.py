@@ -4,7 +4,9 @@ import os
 import re
 from html import unescape
 
-from loglens.llm.pages import fit_labeller, leaves, main_text
+import numpy as np
+
+from loglens.llm.pages import examples, features, fit_labeller, leaves, main_text
 from loglens.sources.tables import read_table
 
 
@@ -15,6 +17,16 @@ def test_blocks():
     assert leaves("") == leaves(" <div> </div> ") == []
 
 
+def test_all_words_and_blocks_count():
+    long = "<p>" + "same " * 200
+    plain, other = features(leaves(long + "same " * 50)), features(leaves(long + "other " * 50))
+    assert (plain != other).any()
+    page = leaves("<nav>" + "<p>menu" * 650 + "</nav><article><p>story</article>")
+    parts = examples(page)
+    assert sum(len(x) for x, _ in parts) == sum(len(y) for _, y in parts) == len(page) == 651
+    assert (np.concatenate([x for x, _ in parts]) == features(page)).all() and parts[-1][1][-1] == 1
+
+
 def test_held_out_pages(spark):
     table = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "pages").filter("html IS NOT NULL")
     train, rest = table.filter("page_id % 2 = 0"), table.filter("page_id % 2 = 1")
