@@ -17,16 +17,15 @@ from loglens.llm.repeats import row_key
 from loglens.sources.tables import read_table
 
 SHINGLE = 5
-#: Largest Hamming distance of a candidate. Windows of similarity 0.8 differ in about 10 of 64 bits,
-#: and in more than 19 once in some thousand times.
-RADIUS = 19
+#: Largest Hamming distance of a candidate. Windows of similarity 0.8 without repeated shingles differ in
+#: about 10 of 64 bits, and in more than 24 once in 360,000 times.
+RADIUS = 24
 #: Benchmark text sent to the tasks at once; a larger benchmark is compared in several passes.
 BLOCK_BYTES = 8 << 20
 #: Words of a long text that are fingerprinted at once.
 REGION = 8192
 
 _BITS = np.arange(64, dtype=np.uint64)
-_CUTS = np.linspace(0, 64, RADIUS + 2).astype(int)
 
 
 def fingerprints(shingles: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -36,11 +35,20 @@ def fingerprints(shingles: np.ndarray, start: np.ndarray, size: np.ndarray) -> n
     return (((votes[start + size] - votes[start]) > 0) << _BITS).sum(axis=1, dtype=np.uint64)
 
 
+def first_repeats(shingles: np.ndarray) -> np.ndarray:
+    """For each place, where a shingle from there on first occurs again: a window that ends before has no repeats."""
+    order = np.argsort(shingles, kind="stable")
+    again = shingles[order[1:]] == shingles[order[:-1]]
+    places = np.full(len(shingles), np.iinfo(np.int64).max)
+    places[order[:-1][again]] = order[1:][again]
+    return np.minimum.accumulate(places[::-1])[::-1]
+
+
 class Items:
-    """Benchmark items with an index over blocks of their fingerprints.
+    """Benchmark items by size, with their fingerprints.
 
-    Two fingerprints within RADIUS differ in too few bits to touch all of RADIUS + 1 blocks, so they
-    agree in at least one, and looking up every block finds all of them.
+    A repeated shingle outweighs others in a fingerprint, so fingerprints only rule out pairs in which
+    neither side repeats one.
     """
 
     def __init__(self, ids: list, texts: list[bytes]):
@@ -54,27 +62,15 @@ class Items:
         self.prints = fingerprints(shingles, words.first[long], self.sizes) if len(long) else np.zeros(0, np.uint64)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.known & np.uint64(len(self.seen) - 1)] = True
-        self.blocks = []
-        for a, b in zip(_CUTS[:-1], _CUTS[1:]):
-            keys = self._keys(self.prints, self.sizes, a, b)
-            order = np.argsort(keys, kind="stable")
-            self.blocks.append((a, b, keys[order], order))
-
-    @staticmethod
-    def _keys(prints: np.ndarray, sizes: np.ndarray, a: int, b: int) -> np.ndarray:
-        return ((prints >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1)) | (sizes.astype(np.uint64) << np.uint64(8))
-
-    def near(self, prints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (window, item) of one size whose fingerprints lie within RADIUS."""
-        pairs = []
-        for a, b, keys, order in self.blocks:
-            wanted = self._keys(prints, sizes, a, b)
-            low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-            window = np.repeat(np.arange(len(prints)), high - low)
-            item = order[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(window))]
-            pairs.append(window * len(self.ids) + item)
-        window, item = np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self.ids)))
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
+        self.repeats = np.array([len(np.unique(x)) < len(x) for x in self.shingles], bool)
+        self.order = np.argsort(self.sizes, kind="stable")
+
+    def near(self, prints: np.ndarray, sizes: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (window, item) of one size whose fingerprints lie within RADIUS or that repeat a shingle."""
+        low, high = (np.searchsorted(self.sizes[self.order], sizes, side) for side in ("left", "right"))
+        window = np.repeat(np.arange(len(prints)), high - low)
+        item = self.order[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(window))]
+        close = (np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS) | repeats[window] | self.repeats[item]
         return window[close], item[close]
 
 
@@ -111,7 +107,8 @@ def leaks(words: np.ndarray, items: Items, percent: int) -> Iterator[tuple[int,
             size.append(np.full(len(at), n))
         start, size = np.concatenate([*start, np.zeros(0, int)]), np.concatenate([*size, np.zeros(0, int)])
         if len(start):
-            for w, i in zip(*items.near(fingerprints(part, start, size), size)):
+            repeats = first_repeats(part)[start] < start + size
+            for w, i in zip(*items.near(fingerprints(part, start, size), size, repeats)):
                 alike = _similarity(part[start[w] : start[w] + size[w]], items.shingles[i])
                 if 100 * alike >= percent:
                     yield int(i), int(low + start[w]), alike

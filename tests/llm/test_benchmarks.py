@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from loglens.llm.benchmarks import benchmark_leaks
+from loglens.llm.benchmarks import Items, benchmark_leaks, leaks
+from loglens.llm.hashing import Words
 
 
 def _words(text):
@@ -48,3 +49,16 @@ def test_leaks_match_all_windows(spark):
     got = [(r.id, r.item_id, round(r.similarity, 9)) for r in benchmark_leaks(df, benchmark).collect()]
     assert sorted(got) == sorted(_expected(texts, items)) and len(got) > 40
     assert benchmark_leaks(df.limit(0), benchmark).count() == benchmark_leaks(df, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_with_distant_fingerprints():
+    """Similarity is exactly 0.8 in each pair, but more than 19 bits of the fingerprints differ."""
+    pairs = []
+    for start in (1324, 2465):
+        item = [f"w{start + i}" for i in range(49)]
+        pairs.append((item, [*item[:24], "changed", *item[25:]]))
+    shared = [f"w{45 + i}" for i in range(100)]
+    pairs.append((shared + ["again"] * 12, shared + ["other"] * 12))
+    for item, text in pairs:
+        found = list(leaks(Words([" ".join(text).encode()]).ids, Items([1], [" ".join(item).encode()]), 80))
+        assert found == [(0, 0, 0.8)]
