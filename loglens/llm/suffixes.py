@@ -1,10 +1,10 @@
-"""Removal of byte strings that already occur earlier, by refining buckets of suffixes.
+"""Removal of byte strings that already occur earlier, found through buckets of suffixes.
 
 Suffixes begin in buckets of equal first bytes. A bucket is refined by the buckets that its
-suffixes have at a later offset, and the finer buckets serve the next refinement in turn, which
-doubles the compared length each time. Buckets are named by content instead of by rank, so tasks
-agree on them without a global sort; a suffix alone in its bucket needs no further refinement and
-is left out.
+suffixes have at a later offset, which doubles the compared length each time, up to 32 bytes or a third
+of the searched length. The least bucket that lies in a window stands for it, and windows that share
+it are compared by digests of their whole text. Buckets are named by content instead of by rank, so
+tasks agree on them without a global sort.
 """
 
 from __future__ import annotations
