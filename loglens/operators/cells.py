@@ -9,11 +9,12 @@ their UTF-8 bytes, which is the store's key order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.text import ascii_integer
 from loglens.operators.ordering import with_position
 
 CELL = ["row_key", "family", "qualifier"]
@@ -147,3 +148,27 @@ def select_qualifiers(cells: DataFrame, prefixes: Sequence[str] = (), exact: Seq
 def select_row_keys(cells: DataFrame, pattern: str) -> DataFrame:
     """All cells of rows whose key matches the regular expression (searched anywhere)."""
     return cells.filter(F.col("row_key").rlike(pattern))
+
+
+def cells_as_table(puts: DataFrame, columns: Mapping[str, tuple[str, str, str]]) -> DataFrame:
+    """One typed row per row key: ``columns`` maps a column's name to its family, qualifier and type.
+
+    A column holds the cell's newest put. The type ``string`` gives its value as stored, ``bigint`` the
+    number it spells in ASCII digits, or null if it spells none; older puts never stand in for it.
+    Missing cells are null, and rows without any of the columns are kept.
+
+    One aggregate over the puts folds and turns them at once, combined inside every task, so a row key
+    with a large share of the puts is no burden.
+    """
+    newest = [
+        F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.struct("ts", "value"))).alias(f"_{i}")
+        for i, (family, qualifier, _) in enumerate(columns.values())
+    ]
+    wide = puts.groupBy("row_key").agg(*newest)
+    typed = []
+    for i, (name, (_, _, kind)) in enumerate(columns.items()):
+        value = F.col(f"_{i}.value")
+        if kind not in ("string", "bigint"):
+            raise ValueError(f"unknown column type {kind!r}")
+        typed.append((ascii_integer(value) if kind == "bigint" else value).alias(name))
+    return wide.select("row_key", *typed)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import sorted_collect
+from loglens.operators.skew import join_dealt
 from loglens.session import checkpoint_root
+from loglens.sources.tables import stored
 
 
 def parse_adjacency(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -33,6 +35,38 @@ def invert_friends(edges: DataFrame) -> DataFrame:
     return sorted_collect(edges, "friend", "person", "persons", "n")
 
 
+def common_friends(edges: DataFrame) -> DataFrame:
+    """``(person, friend, common, n)``: whom both a person and a friend they list have listed.
+
+    ``common`` is sorted and leaves out the two themselves; pairs with nobody in common give no row.
+    Repeated edges count once.
+
+    Each pair is worked out once, even if both list each other: the shorter of the two lists is
+    expanded, and each name on it is looked up among the edges of the other. So a long list costs
+    nothing but look-ups, and no list is ever held in one piece. A person whom many list is a hot key in these joins; its rows
+    are dealt to several tasks.
+    """
+    links = stored(edges.filter(F.col("person") != F.col("friend")).select("person", "friend").distinct(), "friend-links")
+    sizes = stored(links.groupBy("person").agg(F.count(F.lit(1)).alias("size")), "friend-list-sizes")
+    # Friends without a list of their own drop out here.
+    listed = join_dealt(links, sizes.select(F.col("person").alias("friend"), F.col("size").alias("friend_size")), ["friend"])
+    both = listed.join(sizes, "person")
+    own_shorter = F.struct("size", "person") < F.struct(F.col("friend_size").alias("size"), F.col("friend").alias("person"))
+    pairs = both.select(
+        F.when(own_shorter, F.col("person")).otherwise(F.col("friend")).alias("short"),
+        F.when(own_shorter, F.col("friend")).otherwise(F.col("person")).alias("long"), own_shorter.alias("short_lists"))
+    pairs = stored(pairs.groupBy("short", "long").agg(
+        F.bool_or("short_lists").alias("short_lists"), F.bool_or(~F.col("short_lists")).alias("long_lists")), "friend-pairs")
+    asked = join_dealt(pairs, links.select(F.col("person").alias("short"), F.col("friend").alias("name")), ["short"])
+    found = asked.join(links.select(F.col("person").alias("long"), F.col("friend").alias("name")), ["long", "name"], "left_semi")
+    common = found.groupBy("short", "long", "short_lists", "long_lists").agg(F.sort_array(F.collect_list("name")).alias("common"))
+    sides = F.array(
+        F.when(F.col("short_lists"), F.struct(F.col("short").alias("person"), F.col("long").alias("friend"))),
+        F.when(F.col("long_lists"), F.struct(F.col("long").alias("person"), F.col("short").alias("friend"))))
+    rows = common.select(F.explode(F.array_compact(sides)).alias("side"), "common")
+    return rows.select("side.person", "side.friend", "common", F.size("common").alias("n"))
+
+
 def pagerank(
     edges: DataFrame,
     iterations: int = 20,

@@ -57,6 +57,31 @@ def with_position(
     ).drop("_part", "_row", "_first", "_offset")
 
 
+def with_running_total(
+    df: DataFrame,
+    order: Sequence[ColumnLike],
+    value: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``name``, the sum of ``value`` over all rows that come earlier in the global ``order``.
+
+    As for positions, rows are range-partitioned and stored, each partition is summed on its own, and the totals of
+    earlier partitions (one row each) are added. Rows equal in ``order`` follow each other in any order.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _cols(order)
+    ranged = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return summed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_inside")).drop("_part", "_offset", "_inside")
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -99,8 +124,10 @@ def with_group_position(
     order: Sequence[ColumnLike],
     name: str = "pos",
     start: int = 0,
+    size: str | None = None,
 ) -> DataFrame:
-    """Numbers rows within each group in ``order``, starting at ``start``.
+    """Numbers rows within each group in ``order``, starting at ``start``. ``size``, if given, names a
+    further column for the group's number of rows.
 
     Unlike a window partitioned by the group, no group has to fit in one task: rows are
     numbered globally in ``(group, order)`` order, where range partitioning spreads a large
@@ -108,7 +135,8 @@ def with_group_position(
     starts are one row per group, aggregated map-side before they are joined back.
     """
     numbered = with_position(df, [*[F.col(g) for g in group], *_cols(order)], "_gpos")
-    starts = numbered.groupBy(*group).agg(F.min("_gpos").alias("_start"))
+    sizes = [F.count(F.lit(1)).alias(size)] if size else []
+    starts = numbered.groupBy(*group).agg(F.min("_gpos").alias("_start"), *sizes)
     joined = numbered.join(starts, list(group))
     return joined.withColumn(name, (F.col("_gpos") - F.col("_start") + start)).drop("_gpos", "_start")
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.net import url_host
 from loglens.operators.ordering import ordered_concat, top_n_per_group
+from loglens.sources.tables import stored
 
 
 def add_url_host(df: DataFrame, url: str = "url", out: str = "host") -> DataFrame:
@@ -50,3 +51,31 @@ def host_distinct_visitors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     hosts = add_url_host(log).filter(F.col("host").isNotNull())
     est = F.approx_count_distinct("visitor", rsd).cast("double").alias("visitors_est")
     return hosts.groupBy("host").agg(est)
+
+
+def visits(log: DataFrame, pause: int = 1800) -> DataFrame:
+    """``(visitor, started, ended, requests, pages, bytes)``: requests of a visitor up to a pause of ``pause`` seconds.
+
+    ``pages`` counts distinct non-null URLs. Repeated rows and those without a URL count as requests.
+
+    Requests in one time slot of the length of a pause always belong together, so each slot is first reduced to one row
+    inside the tasks that read it. Only slots are then put in order, and even the busiest
+    visitor has no more of them than the log has half hours.
+    """
+    slot = F.floor(F.unix_micros("ts") / (pause * 1_000_000))
+    pages = log.groupBy("visitor", slot.alias("slot"), "url").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+    pages = stored(pages, "visit-pages")
+    slots = pages.groupBy("visitor", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    in_order = Window.partitionBy("visitor").orderBy("slot")
+    idle = F.unix_micros("first") - F.lag(F.unix_micros("last")).over(in_order)
+    starts = slots.withColumn("start", F.when(idle.isNull() | (idle >= pause * 1_000_000), F.col("first")))
+    placed = stored(starts.withColumn("started", F.last("start", ignorenulls=True).over(in_order)).drop("start"), "visit-slots")
+    totals = placed.groupBy("visitor", "started").agg(
+        F.max("last").alias("ended"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    of_slot = placed.select(F.col("visitor").alias("_visitor"), F.col("slot").alias("_slot"), "started")
+    opened = pages.filter(F.col("url").isNotNull()).join(of_slot, F.col("visitor").eqNullSafe(F.col("_visitor")) & (F.col("slot") == F.col("_slot")))
+    opened = opened.select("visitor", "started", "url").distinct().groupBy("visitor", "started").agg(F.count(F.lit(1)).alias("pages"))
+    found = totals.alias("t").join(opened.alias("p"), F.col("t.visitor").eqNullSafe(F.col("p.visitor")) & (F.col("t.started") == F.col("p.started")), "left")
+    return found.select("t.visitor", "t.started", "ended", "requests", F.coalesce("pages", F.lit(0)).alias("pages"), "bytes")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import cells as ops
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, stored
 
 
 def store(spark: SparkSession, base: str) -> DataFrame:
@@ -51,6 +51,21 @@ def select_row_keys(spark: SparkSession, base: str, pattern: str = "42$") -> Dat
     return ops.select_row_keys(store(spark, base), pattern).select(*ops.COLUMNS)
 
 
+#: The profile columns of the store: name, family, qualifier and type.
+PROFILE_COLUMNS = {
+    "name": ("info", "name", "string"), "age": ("info", "age", "bigint"), "city": ("info", "city", "string"),
+    "click": ("info", "click", "bigint"), "click_ts": ("info", "click_ts", "bigint"),
+    "views": ("stats", "views", "bigint"), "score": ("stats", "score", "bigint"),
+    "tag_a": ("stats", "tag_a", "string"), "tag_b": ("stats", "tag_b", "string"), "avatar": ("blob", "avatar", "string"),
+}
+
+
+def store_as_table(spark: SparkSession, base: str, output: str | None = None, columns=None) -> DataFrame:
+    """The store as an ordinary typed table, one row per row key; written as Parquet."""
+    puts = read_table(spark, base, "cell_puts")
+    return stored(ops.cells_as_table(puts, columns or PROFILE_COLUMNS), "store-as-table", output)
+
+
 # The store: newest put per cell, equal ts broken by the greater value.
 STORE_SQL = """
 WITH store AS (
@@ -91,3 +106,14 @@ SELECT * FROM store WHERE starts_with(qualifier, 'tag_') OR starts_with(qualifie
 """
 
 SELECT_ROW_KEYS_SQL = STORE_SQL + "SELECT * FROM store WHERE regexp_matches(row_key, '42$')"
+
+def _profile_column_sql(name: str, family: str, qualifier: str, kind: str) -> str:
+    value = f"max(value) FILTER (WHERE family = '{family}' AND qualifier = '{qualifier}')"
+    if kind == "bigint":
+        value = f"CASE WHEN regexp_full_match({value}, '[0-9]+') THEN TRY_CAST({value} AS BIGINT) END"
+    return f"{value} AS {name}"
+
+
+STORE_AS_TABLE_SQL = STORE_SQL + (
+    "SELECT row_key, " + ", ".join(_profile_column_sql(name, *spec) for name, spec in PROFILE_COLUMNS.items())
+    + " FROM store GROUP BY row_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import graph
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, stored
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -27,6 +27,11 @@ def distinct_friend_edges(spark: SparkSession, base: str) -> DataFrame:
     return _edges(spark, base).distinct()
 
 
+def common_friends(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """For every person and each friend they list, the friends that both list; written as Parquet."""
+    return stored(graph.common_friends(_edges(spark, base)), "common-friends", output)
+
+
 def pagerank(spark: SparkSession, base: str, iterations: int = 20) -> DataFrame:
     """Unnormalised link rank of the friend graph after ``iterations`` rounds."""
     return graph.pagerank(_edges(spark, base), iterations)
@@ -48,6 +53,14 @@ SELECT friend, list(person ORDER BY person) AS persons, count(*) AS n FROM edges
 
 DISTINCT_FRIEND_EDGES_SQL = FRIEND_EDGES_SQL + "SELECT DISTINCT person, friend FROM edges"
 
+COMMON_FRIENDS_SQL = FRIEND_EDGES_SQL + """
+, l AS (SELECT DISTINCT person, friend FROM edges)
+SELECT a.person, a.friend, list(b.friend ORDER BY b.friend) AS common, CAST(count(*) AS INTEGER) AS n
+FROM l a JOIN l b ON b.person = a.person JOIN l c ON c.person = a.friend AND c.friend = b.friend
+WHERE a.person <> a.friend AND b.friend <> a.person AND b.friend <> a.friend
+GROUP BY a.person, a.friend
+"""
+
 PAGERANK_SQL = FRIEND_EDGES_SQL.replace("WITH lines", "WITH RECURSIVE lines", 1) + """
 , links AS (SELECT DISTINCT person AS src, friend AS dst FROM edges),
 deg AS (SELECT src, count(*) AS out FROM links GROUP BY src),

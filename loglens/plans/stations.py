@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import dwell as ops
 from loglens.operators import usage as usage_ops
-from loglens.session import scratch_path
-from loglens.sources.tables import read_table
-from loglens.sources.text import write_parquet
+from loglens.sources.tables import read_table, stored
 from loglens.plans.usage import PARSED_USAGE_SQL
 
 
@@ -54,10 +52,7 @@ def locate_dwell(spark: SparkSession, base: str) -> DataFrame:
 def top_located_station_per_phone(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Longest-stay located station per phone; stored as a Parquet file."""
     best = ops.top_located_station(ops.dwell_time(_visits(spark, base)), _stations(spark, base))
-    best = best.select("phone", "lac", "dwell", "lon", "lat")
-    output = output or scratch_path(spark, "top-located-station-per-phone")
-    write_parquet(best, output)
-    return best
+    return stored(best.select("phone", "lac", "dwell", "lon", "lat"), "top-located-station-per-phone", output)
 
 
 def subscriber_profile(spark: SparkSession, base: str) -> DataFrame:

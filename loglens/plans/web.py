@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglens.operators import iplookup, web
 from loglens.operators.ordering import top_k
 from loglens.session import scratch_path
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, stored
 from loglens.sources.text import write_by_key
 
 
@@ -38,7 +38,7 @@ def top_urls_per_host(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
 def url_hits_by_host_folders(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Per-URL hits with a known host; written as one folder per host."""
     hits = web.url_hits(_log(spark, base).select("url")).filter(F.col("host").isNotNull())
-    out = hits.select("host", "url", "hits")
+    out = stored(hits.select("host", "url", "hits"), "url-hits")
     output = output or scratch_path(spark, "url-hits-by-host-folders")
     write_by_key(out, "host", output, fmt="parquet")
     return out
@@ -50,6 +50,12 @@ def visitor_url_trail(spark: SparkSession, base: str) -> DataFrame:
     return web.concat_by_key(log, "visitor", "url", ["ts", "url"])
 
 
+def visitor_sessions(spark: SparkSession, base: str, output: str | None = None, pause: int = 1800) -> DataFrame:
+    """Each visitor's visits, split at pauses of ``pause`` seconds or more; written as Parquet."""
+    log = _log(spark, base).select("visitor", "ts", "url", "bytes")
+    return stored(web.visits(log, pause), "visitor-sessions", output)
+
+
 def distinct_hosts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct hosts of request URLs."""
     return web.distinct_hosts(_log(spark, base).select("url"))
@@ -183,3 +189,11 @@ UNION ALL
 SELECT ts AT TIME ZONE 'UTC' AS ts, client_ip, visitor, 'no_range' AS reason FROM req
 WHERE ip_num IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ip_ranges r WHERE req.ip_num BETWEEN r.lo AND r.hi)
 """
+
+VISITOR_SESSIONS_SQL = """
+WITH l AS (SELECT *, lag(ts) OVER (PARTITION BY visitor ORDER BY ts) AS before FROM access_log),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR ts >= before + INTERVAL 30 MINUTE)
+                 OVER (PARTITION BY visitor ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM l)
+SELECT visitor, min(ts) AS started, max(ts) AS ended, count(*) AS requests, count(DISTINCT url) AS pages, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM s GROUP BY visitor, visit
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import words as ops
 from loglens.session import scratch_path
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, stored
 from loglens.sources.text import write_delimited
 
 
@@ -24,7 +24,7 @@ def explode_words(spark: SparkSession, base: str) -> DataFrame:
 
 def word_count(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Counts per word; written as ``word<TAB>n`` lines ordered by word."""
-    counts = ops.word_count(word_lines(spark, base))
+    counts = stored(ops.word_count(word_lines(spark, base)), "word-counts")
     output = output or scratch_path(spark, "word-count")
     write_delimited(counts, output, "\t", sort_by=["word"], mode="overwrite", cols=["word", "n"])
     return counts

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "usage_lines", "station_visits", "stations", "ip_ranges", "access_log", "camera_messages",
+    "usage_lines", "station_visits", "stations", "ip_ranges", "access_log", "camera_messages", "camera_records",
     "text_lines", "blocklist", "friend_lists", "command_log", "cell_puts", "train_samples",
     "customer", "part", "lineitem", "pages", "nation", "events", "documents", "labels",
 ]
