@@ -9,6 +9,12 @@
 (``output``, ``checkpoint``, ``store``, ``brokers``, ``topic``...) are passed through by
 name. Without ``--output`` the result's first rows are printed; jobs with a write step
 write when given ``--output``.
+
+Stream jobs read the stored tables unless ``--source`` names another stream, and stop at its present end
+unless ``--every`` makes them run until they are stopped:
+
+    python -m loglens run running_word_count --source text --path /data/incoming --every "3 seconds"
+    python -m loglens run camera_minute_store --source kafka --brokers host:9092 --topic cameras --every "5 seconds"
 """
 
 from __future__ import annotations
@@ -17,11 +23,13 @@ import argparse
 import inspect
 import sys
 
-from loglens.plans import cells, changelog, friends, logins, orders, stations, traffic, training, usage, web, words
+from loglens.plans import cells, changelog, friends, logins, orders, stations, students, traffic, training, usage, web, words
 from loglens.session import build_session
 from loglens.streaming import logins as login_streams
 from loglens.streaming import traffic as traffic_streams
+from loglens.sources import files
 from loglens.streaming import words as word_streams
+from loglens.streaming.sources import open_stream
 
 JOBS = {
     fn.__name__: fn
@@ -48,12 +56,19 @@ JOBS = {
         word_streams.running_word_count, word_streams.batch_word_count, word_streams.sliding_word_count, word_streams.micro_batch_word_count,
         login_streams.blocklist_login_stream, traffic_streams.camera_speed_windows,
         traffic_streams.camera_arrival_windows, traffic_streams.camera_minute_store,
-        orders.order_product_join,
+        orders.order_product_join, orders.category_sales, students.students_sql_json,
+        usage.usage_site_totals, web.visitor_sessions, logins.movie_ratings, friends.common_friends, cells.store_as_table,
+        changelog.list_slices, changelog.chosen_hash_fields, training.score_samples, training.click_model_evaluation,
+        traffic.camera_record_events, traffic.road_traffic_by_hour, traffic.camera_travel_times,
+        traffic_streams.camera_speed_windows_watermarked, traffic_streams.camera_event_archive,
+        files.file_inventory, files.folder_sizes,
     ]
 }
 
-OPTIONS = ["output", "checkpoint", "store", "brokers", "topic", "folder", "watermark", "state_store", "seed", "k", "n",
+OPTIONS = ["output", "checkpoint", "store", "brokers", "topic", "folder", "root", "rejected", "lateness", "watermark", "state_store", "seed", "k", "n",
            "iterations"]
+# Where a stream comes from.
+SOURCE_OPTIONS = ["path", "host", "port", "brokers", "topic"]
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -68,13 +83,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     for opt in OPTIONS:
         run.add_argument(f"--{opt}")
+    run.add_argument("--source", choices=["text", "kafka", "socket"])
+    for opt in [o for o in SOURCE_OPTIONS if o not in OPTIONS]:
+        run.add_argument(f"--{opt}")
+    run.add_argument("--every")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     fn = JOBS[args.job]
     params = inspect.signature(fn).parameters
-    unknown = [f"--{o}" for o in OPTIONS if getattr(args, o) is not None and o not in params and o != "output"]
+    given = [o for o in dict.fromkeys(OPTIONS + SOURCE_OPTIONS) if getattr(args, o) is not None]
+    of_source = {o: getattr(args, o) for o in given if args.source and o in SOURCE_OPTIONS}
+    unknown = [f"--{o}" for o in given if o not in params and o != "output" and o not in of_source]
+    unknown += ["--source"] * bool(args.source and "received" not in params) + ["--every"] * bool(args.every and "trigger" not in params)
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(unknown)}")
     spark = build_session(f"loglens-{args.job}", args.master)
@@ -87,6 +109,10 @@ def main(argv: list[str] | None = None) -> int:
         if value is not None and opt in params:
             annotation = str(params[opt].annotation)
             kwargs[opt] = int(value) if annotation in ("int", "<class 'int'>") else value
+    if args.source:
+        kwargs["received"] = open_stream(spark, args.source, **of_source)
+    if args.every:
+        kwargs["trigger"] = {"processingTime": args.every}
     result = fn(*positional, **kwargs)
     if args.output and "output" not in params:
         result.write.parquet(args.output)

@@ -126,3 +126,8 @@ t AS (SELECT car_id, lag(camera_id) OVER w AS from_camera, camera_id AS to_camer
 SELECT from_camera, to_camera, count(*) AS trips, count(DISTINCT car_id) AS cars, avg(sec) AS seconds_avg, min(sec) AS seconds_min
 FROM t WHERE from_camera <> to_camera AND sec <= 3600 GROUP BY 1, 2
 """
+
+CAMERA_EVENT_ARCHIVE_SQL = DECODED_EVENTS_SQL.replace("SELECT partition, \"offset\", ts, value FROM camera_messages", "SELECT DISTINCT 0 AS partition, 0 AS \"offset\", 0 AS ts, value FROM camera_messages") + """
+SELECT CAST(event_time AS DATE) AS day, event_time, camera_id, car_id, CAST(speed AS BIGINT) AS speed, road_id
+FROM e WHERE camera_id IS NOT NULL AND speed IS NOT NULL AND event_time IS NOT NULL
+"""

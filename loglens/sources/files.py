@@ -1,8 +1,8 @@
 """Folders of files as tables: listing, bulk ingest into cells and bulk export of cells.
 
-Listing is distributed: the root is listed once, and each subfolder is listed recursively
-by its own task through pyarrow's filesystem layer (local, HDFS, S3, GCS and others), so
-a tree with millions of files is never enumerated in one place. File contents are read by
+Listing is distributed: a tree is listed level by level, and the folders of each level are dealt to
+all tasks, which list them through pyarrow's filesystem layer (local, HDFS, S3, GCS and others). So a tree
+with millions of files is never enumerated in one place, even if it lies below a single top folder. File contents are read by
 Spark's ``binaryFile`` source, split per file across tasks; that source skips empty files,
 which the listing adds back with an empty value.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.session import scratch_path
+from loglens.sources.tables import stored
 
 # The listing and writing functions below run in Python tasks. Shipping this module's code
 # with them (rather than a reference to it) means executors need only pandas and pyarrow,
@@ -46,45 +47,53 @@ def _qualify(uri_root: str, path: str) -> str:
     return f"{parsed.scheme}://{parsed.netloc}/{path.lstrip('/')}"
 
 
-def _file_rows(root: str, infos) -> pd.DataFrame:
-    from pyarrow import fs
-
-    rows = [
-        (_qualify(root, i.path), i.base_name, int(i.size or 0), i.mtime)
-        for i in infos
-        if i.type == fs.FileType.File
-    ]
-    frame = pd.DataFrame(rows, columns=["path", "name", "length", "modified"])
-    frame["modified"] = pd.to_datetime(frame["modified"], utc=True)
-    return frame
-
-
 def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
     for batch in batches:
-        for root, folder, deep in zip(batch["root"], batch["folder"], batch["recursive"]):
+        for root, folder in zip(batch["root"], batch["folder"]):
             filesystem, _ = _fs_and_path(root)
-            infos = filesystem.get_file_info(fs.FileSelector(folder, recursive=bool(deep)))
-            yield _file_rows(root, infos)
+            rows = [
+                (root, i.path, _qualify(root, i.path), i.base_name, int(i.size or 0), i.mtime, i.type == fs.FileType.Directory)
+                for i in filesystem.get_file_info(fs.FileSelector(folder, recursive=False))
+            ]
+            frame = pd.DataFrame(rows, columns=["root", "folder", "path", "name", "length", "modified", "is_folder"])
+            frame["modified"] = pd.to_datetime(frame["modified"], utc=True)
+            yield frame
 
 
 def file_inventory(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """``(path, name, length, modified)`` for every regular file below ``root``.
 
-    Empty files are included; folders are not. The driver only reads the names of the
-    root's subfolders; one task lists the root's own files and one task lists each
-    subfolder recursively.
+    Empty files are included; folders are not. Each level of the tree is listed by one Spark job over the
+    folders that the level above has shown; the driver sees none of their names.
     """
-    from pyarrow import fs
-
-    filesystem, base = _fs_and_path(root)
-    tasks = [(root, base, False)]
-    if recursive:
-        top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-        tasks += [(root, i.path, True) for i in top if i.type == fs.FileType.Directory]
-    listing = spark.createDataFrame(tasks, "root string, folder string, recursive boolean")
-    return listing.repartition(len(tasks)).mapInPandas(_list_folders, INVENTORY_SCHEMA)
+    _, base = _fs_and_path(root)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    level, files = spark.createDataFrame([(root, base)], "root string, folder string"), None
+    while True:
+        listed = stored(level.mapInPandas(_list_folders, f"root string, folder string, {INVENTORY_SCHEMA}, is_folder boolean"), "listing")
+        found = listed.filter(~F.col("is_folder")).select("path", "name", "length", "modified")
+        files = found if files is None else files.unionByName(found)
+        folders = listed.filter("is_folder").select("root", "folder")
+        if not recursive or folders.isEmpty():
+            return files
+        level = folders.repartition(tasks)
+
+
+def folder_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """``(folder, files, bytes)`` for every folder below ``root`` that holds a file at any depth.
+
+    Folders are named by their path from the root. Files are summed per folder first, and then added to
+    each folder above, so the work above the files grows with the number of folders only.
+    """
+    start = len(_qualify(root, _fs_and_path(root)[1]).rstrip("/")) + 2
+    parts = F.split(F.substring("path", start, 1 << 30), "/")
+    direct = file_inventory(spark, root).groupBy(F.slice(parts, 1, F.size(parts) - 1).alias("parts")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    above = F.transform(F.sequence(F.lit(1), F.size("parts")), lambda n: F.array_join(F.slice("parts", F.lit(1), n), "/"))
+    spread = direct.filter(F.size("parts") > 0).select(F.explode(above).alias("folder"), "files", "bytes")
+    return spread.groupBy("folder").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def ingest_files(spark: SparkSession, root: str, family: str = "file", qualifier: str = "content") -> DataFrame:

@@ -66,14 +66,21 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def batch_folder_writer(output: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def batch_folder_writer(output: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                        keys: Sequence[str] = (), order: Sequence[str] = ("batch_id",), compact_every: int = 100):
     """A ``foreachBatch`` function writing each micro-batch to ``output/batch_id=N``.
 
     A replayed batch overwrites its own folder, so retries and restarts are idempotent.
+
+    With ``keys``, every ``compact_every``-th batch first takes a snapshot of the newest row of each key in all
+    batches before it, so that readers of a stream that runs for long need few folders (see ``compact``). Those
+    batches are complete by then and never written again, so a restart in the middle changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
+        if keys and batch_id and batch_id % compact_every == 0:
+            compact(batch.sparkSession, output, rows.schema, keys, order, before=batch_id)
         rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
     return write
@@ -85,6 +92,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def _numbered_folders(spark: SparkSession, folder: str, prefix: str, committed: bool) -> list[int]:
     """Numbers N of the ``<prefix>N`` subfolders of ``folder`` (only committed writes when
     ``committed``); folder names only, no file contents."""
@@ -109,16 +122,20 @@ def read_batches(spark: SparkSession, output: str, schema: StructType) -> DataFr
     """Rows written by ``batch_folder_writer``, with their ``batch_id``.
 
     When ``compact`` has written a snapshot, the newest snapshot stands for every batch up
-    to its number, and only later batch folders are read (pruned by ``batch_id``).
+    to its number, and only later batch folders are listed and read.
     """
     full = _with_batch_id(schema)
-    batches = spark.read.schema(full).option("basePath", output).parquet(output)
-    snapshots = _numbered_folders(spark, f"{output.rstrip('/')}/_snapshot", "upto=", committed=True)
+    output = output.rstrip("/")
+    snapshots = _numbered_folders(spark, f"{output}/_snapshot", "upto=", committed=True)
+    upto = snapshots[-1] if snapshots else -1
+    later = [f"{output}/batch_id={n}" for n in _numbered_folders(spark, output, "batch_id=", committed=False) if n > upto]
+    if not later and not snapshots:
+        return spark.createDataFrame([], full)
+    batches = spark.read.schema(full).option("basePath", output).parquet(*later) if later else None
     if not snapshots:
         return batches
-    upto = snapshots[-1]
-    snapshot = spark.read.schema(full).parquet(f"{output.rstrip('/')}/_snapshot/upto={upto}")
-    return snapshot.unionByName(batches.filter(F.col("batch_id") > upto))
+    snapshot = spark.read.schema(full).parquet(f"{output}/_snapshot/upto={upto}")
+    return snapshot.unionByName(batches) if later else snapshot
 
 
 def newest_rows(batches: DataFrame, keys: Sequence[str], order: Sequence[str] = ("batch_id",)) -> DataFrame:
@@ -135,21 +152,21 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def compact(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str],
-            order: Sequence[str] = ("batch_id",)) -> int | None:
-    """Writes the newest version of every key, as of the newest committed batch N, to
+            order: Sequence[str] = ("batch_id",), before: int | None = None) -> int | None:
+    """Writes the newest version of every key, as of the newest committed batch N (below ``before``, if given), to
     ``output/_snapshot/upto=N``; later reads start from it. Returns N (None if no batch).
 
     Batch folders are left in place; a batch being written while this runs is not included
     and is read after the snapshot.
     """
-    done = _numbered_folders(spark, output, "batch_id=", committed=True)
+    done = [n for n in _numbered_folders(spark, output, "batch_id=", committed=True) if before is None or n < before]
     if not done:
         return None
     upto = done[-1]
     target = f"{output.rstrip('/')}/_snapshot/upto={upto}"
-    fs, path, _ = _hadoop_fs(spark, target)
+    fs, path, _ = _hadoop_fs(spark, f"{target}/_SUCCESS")
     if fs.exists(path):
         return upto
     rows = read_batches(spark, output, schema).filter(F.col("batch_id") <= upto)
-    newest_rows(rows, keys, order).write.parquet(target)
+    newest_rows(rows, keys, order).write.mode("overwrite").parquet(target)
     return upto

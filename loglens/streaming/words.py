@@ -36,14 +36,16 @@ def windowed_counts(words: DataFrame, time_col: str, size: str, slide: str | Non
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
 
 
-def _words_channel(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
+def _words_channel(spark: SparkSession, base: str | None, max_files_per_trigger: int | None, received: DataFrame | None) -> DataFrame:
+    if received is not None:
+        return received.select(F.col("ts").alias("arrived"), F.col("value").alias("line"))
     lines = table_stream(spark, base, "text_lines", max_files_per_trigger)
     return lines.filter(F.col("channel") == "words").select("arrived", "line")
 
 
 def _run_upsert(spark: SparkSession, counts: DataFrame, keys: list[str], name: str,
                 checkpoint: str | None, output: str | None, trigger: dict | None,
-                state_store: str | None = None) -> DataFrame:
+                state_store: str | None = None, mode: str = "update") -> DataFrame:
     """Runs an updating aggregation into per-batch folders and returns the latest counts.
 
     ``state_store='rocksdb'`` keeps the aggregation state in RocksDB, so a large vocabulary
@@ -52,43 +54,49 @@ def _run_upsert(spark: SparkSession, counts: DataFrame, keys: list[str], name: s
     """
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
     output = output or scratch_path(spark, f"{name}-output")
-    query = sinks.start(counts, checkpoint, "update", sinks.batch_folder_writer(output), trigger=trigger,
+    query = sinks.start(counts, checkpoint, mode, sinks.batch_folder_writer(output, keys=keys), trigger=trigger,
                         state_store=state_store)
     sinks.run(query)
     return sinks.latest_per_key(sinks.read_batches(spark, output, counts.schema), keys)
 
 
-def running_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
+def running_word_count(spark: SparkSession, base: str | None = None, checkpoint: str | None = None, output: str | None = None,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                       state_store: str | None = None) -> DataFrame:
+                       state_store: str | None = None, received: DataFrame | None = None) -> DataFrame:
     """``(word, n)`` over every line read so far; resumable from ``checkpoint``.
 
     Each batch emits the words whose counts changed (update mode) into ``output``; the
     current counts are the newest emitted value of every word.
     """
-    words = word_stream(_words_channel(spark, base, max_files_per_trigger), time_col=None)
+    words = word_stream(_words_channel(spark, base, max_files_per_trigger, received), time_col=None)
     return _run_upsert(spark, running_counts(words), ["word"], "running-words", checkpoint, output, trigger, state_store)
 
 
-def sliding_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
+def sliding_word_count(spark: SparkSession, base: str | None = None, checkpoint: str | None = None, output: str | None = None,
                        size: str = "30 seconds", slide: str = "10 seconds", watermark: str | None = None,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                       state_store: str | None = None) -> DataFrame:
+                       state_store: str | None = None, received: DataFrame | None = None) -> DataFrame:
     """``(window_start, window_end, word, n)`` over 30 s windows every 10 s of arrival time."""
-    words = word_stream(_words_channel(spark, base, max_files_per_trigger))
+    words = word_stream(_words_channel(spark, base, max_files_per_trigger, received))
     counts = windowed_counts(words, "arrived", size, slide, watermark)
     out = _run_upsert(spark, counts, ["window_start", "word"], "sliding-words", checkpoint, output, trigger, state_store)
     return out.select("window_start", "window_end", "word", "n")
 
 
-def micro_batch_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
+def micro_batch_word_count(spark: SparkSession, base: str | None = None, checkpoint: str | None = None, output: str | None = None,
                            interval: str = "3 seconds", watermark: str | None = None,
                            trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                       state_store: str | None = None) -> DataFrame:
-    """``(window_start, word, n)`` within each epoch-aligned interval of arrival time."""
-    words = word_stream(_words_channel(spark, base, max_files_per_trigger))
+                       state_store: str | None = None, received: DataFrame | None = None) -> DataFrame:
+    """``(window_start, word, n)`` within each epoch-aligned interval of arrival time.
+
+    With a ``watermark`` each interval's counts are emitted once, when no more of its lines can count;
+    intervals still open when the stream ends are not emitted. Without one every line counts, however late, and newer counts replace
+    earlier ones.
+    """
+    words = word_stream(_words_channel(spark, base, max_files_per_trigger, received))
     counts = windowed_counts(words, "arrived", interval, None, watermark)
-    out = _run_upsert(spark, counts, ["window_start", "word"], "interval-words", checkpoint, output, trigger, state_store)
+    out = _run_upsert(spark, counts, ["window_start", "word"], "interval-words", checkpoint, output, trigger, state_store,
+                      mode="append" if watermark else "update")
     return out.select("window_start", "word", "n")
 
 
@@ -102,17 +110,17 @@ def collector_word_count(spark: SparkSession, events_dir: str, checkpoint: str |
     return _run_upsert(spark, running_counts(words), ["word"], "collector-words", checkpoint, output, trigger, state_store)
 
 
-def batch_word_count(spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None,
-                     interval: str = "3 seconds", trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def batch_word_count(spark: SparkSession, base: str | None = None, checkpoint: str | None = None, output: str | None = None,
+                     trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None, received: DataFrame | None = None) -> DataFrame:
     """``(batch_id, word, n)``: counts within each micro-batch, with no state across batches.
 
-    This is the per-interval count of a processing-time stream: each micro-batch (one every
-    ``interval`` when started with ``trigger={"processingTime": interval}``; by default the
-    stream runs over the available input and stops) is counted on its own. Replayed batches
+    This is the per-interval count of a processing-time stream: each micro-batch (one every three seconds
+    with ``trigger={"processingTime": "3 seconds"}``; by default the stream runs over the available
+    input and stops) is counted on its own. Replayed batches
     overwrite their own output folder.
     """
-    lines = _words_channel(spark, base, max_files_per_trigger)
+    lines = _words_channel(spark, base, max_files_per_trigger, received)
     checkpoint = checkpoint or scratch_path(spark, "batch-words-checkpoint")
     output = output or scratch_path(spark, "batch-words-output")
     counts = sinks.batch_folder_writer(output, lambda batch: running_counts(word_stream(batch, time_col=None)))

@@ -167,3 +167,51 @@ def test_python_tasks_run_without_the_package_on_executors(tmp_path):
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert done.stdout.split("\n")[-3:-1] == ["[('empty.txt', 0), ('x.html', 3)]", "2"]
+
+
+def test_deep_trees_are_listed_level_by_level(spark, workdir):
+    """One top folder holds everything: its subfolders still go to several tasks, and sizes add up at each level."""
+    import os
+    from loglens.sources import files
+    sizes = {}
+    for i in range(40):
+        folder = os.path.join(workdir, "top", f"part {i % 7}", "x" * (i % 3 + 1))
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{i}.bin"), "wb") as out:
+            out.write(b"." * i)
+        parts = os.path.relpath(folder, workdir).split("/")
+        for n in range(len(parts)):
+            total = sizes.setdefault("/".join(parts[: n + 1]), [0, 0])
+            total[0], total[1] = total[0] + 1, total[1] + i
+    os.makedirs(os.path.join(workdir, "empty"))
+    assert sorted((r.name, r.length) for r in files.file_inventory(spark, workdir).collect()) == sorted((f"{i}.bin", i) for i in range(40))
+    assert {r.folder: [r.files, r.bytes] for r in files.folder_sizes(spark, workdir).collect()} == sizes
+    assert files.file_inventory(spark, workdir, recursive=False).count() == 0
+    assert files.folder_sizes(spark, workdir + "/empty").count() == 0
+
+
+def test_written_reports_read_back_as_returned(spark, workdir):
+    """Text reports hold the returned rows in order; folder reports hold them below their folders."""
+    import os
+    from loglens.plans import training, usage, web, words
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for job, columns in ((usage.usage_totals_report, ["phone", "up", "down", "total"]), (usage.usage_sorted_by_total, ["phone", "up", "down", "total"]),
+                         (words.word_count, ["word", "n"]), (training.feature_weights, ["feature", "weight"])):
+        path = f"{workdir}/{job.__name__}"
+        rows = job(spark, base, output=path)
+        order = "pos" if "pos" in rows.columns else columns[0]
+        expected = ["\t".join(str(r[c]) for c in columns) for r in rows.orderBy(order).collect()]
+        lines = []
+        for name in sorted(n for n in os.listdir(path) if n.startswith("part-")):
+            with open(f"{path}/{name}", encoding="utf-8", newline="\n") as part:
+                lines += part.read().split("\n")[:-1]
+        if job is training.feature_weights:
+            assert [x.split("\t")[0] for x in lines] == [x.split("\t")[0] for x in expected]
+        else:
+            assert lines == expected
+    totals = usage.usage_bucket_report(spark, base, output=workdir + "/buckets")
+    back = spark.read.text(workdir + "/buckets")
+    assert sorted(f"{r.bucket}|{r.value}" for r in back.collect()) == sorted(f"{r.bucket}|{r.phone}\t{r.up}\t{r.down}\t{r.total}" for r in totals.collect())
+    hits = web.url_hits_by_host_folders(spark, base, output=workdir + "/hosts")
+    back = spark.read.option("spark.sql.sources.partitionColumnTypeInference.enabled", "false").parquet(workdir + "/hosts")
+    assert sorted((r.url, r.hits) for r in back.collect()) == sorted((r.url, r.hits) for r in hits.collect())
