@@ -6,7 +6,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -123,17 +122,13 @@ class Codec:
         return [data[offsets[a] : offsets[b]] for a, b in zip(ends[:-1], ends[1:])]
 
 
-@lru_cache(maxsize=2)
-def _codec(ranks: bytes) -> Codec:
-    return Codec(ranks)
-
-
 def _convert(df: DataFrame, source: str, ranks: bytes, **steps) -> DataFrame:
     """Every row as a struct, and one binary column for each step, which takes the values of the one before."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, about 1 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        # Each task has its own, so that no worker process keeps one for the stages that follow.
+        codec = Codec(shared.value)
         for batch in batches:
             for part, values in slices(batch, "_value", TEXT_BYTES):
                 columns = [part.column("row")]
@@ -141,6 +136,7 @@ def _convert(df: DataFrame, source: str, ranks: bytes, **steps) -> DataFrame:
                     values = step(codec, values)
                     columns.append(pa.array(values, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names=["row", *steps])
+        codec.db.close()
 
     packed = df.select(F.struct("*").alias("row"), F.col(source).alias("_value"))
     schema = StructType([packed.schema["row"]])
