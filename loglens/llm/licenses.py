@@ -69,8 +69,9 @@ cc-by       | creative commons                      | creative commons attributi
 #: How a name is used, most telling first: confidence, and the pattern around the name and its version.
 USES = (
     (0.99, "spdx license identifier {name}{version}(?: only| or later)?"),
-    (0.95, "(?:licensed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?{name}(?: international| public)*(?: licen[cs]e)?{version}"),
-    (0.9, "under (?:the )?(?:terms of )?(?:the )?{name}(?: international)?(?: licen[cs]e)?{version}"),
+    (0.95, "(?:(?:licensed|released|distributed|available|published|provided|covered) under|covered by) (?:the )?(?:terms of )?(?:the )?{name}(?: international| public)*(?: licen[cs]e)?{version}"),
+    # Programs that run under a language or a tool are not licensed by it.
+    (0.9, "(?<! run )(?<! runs )(?<! running )(?<! works )(?<! tested )(?<! built )under (?:the )?(?:terms of )?(?:the )?{name}(?: international)?(?: licen[cs]e)?{version}"),
     (0.8, "{name}(?: international)?(?: public)? licen[cs]e{version}"),
 )
 #: Names that are clear on their own, without any word around them.
@@ -117,9 +118,18 @@ def detect(words: bytes) -> list[tuple[int, int, float, str]]:
     held = {k for k in all_keywords() if k in words}
     found = [(w, m.start(), m.end(), label) for w, label, keywords, pattern in rules() if not held.isdisjoint(keywords) for m in pattern.finditer(words)]
     kept: list[tuple[int, int, float, str]] = []
+    place = {start: i for i, start in enumerate(sorted({f[1] for f in found}), 1)}
+    # The furthest end of kept detections up to each start, as a tree of ranges: one look tells whether any contains another.
+    furthest = [0] * (len(place) + 1)
     for weight, start, end, label in sorted(found, key=lambda f: (-f[0], f[1] - f[2], f[1], f[3])):
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
+        i, reach = place[start], 0
+        while i:
+            reach, i = max(reach, furthest[i]), i & (i - 1)
+        if reach < end:
             kept.append((start, end, weight, label))
+            i = place[start]
+            while i < len(furthest):
+                furthest[i], i = max(furthest[i], end), i + (i & -i)
     return sorted(kept)
 
 
