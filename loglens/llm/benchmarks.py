@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.hashing import Words, letters, slices, window_ids
+from loglens.llm.hashing import Words, join_ids, letters, slices, window_ids
 from loglens.llm.repeats import row_key
 from loglens.sources.tables import read_table
 
 SHINGLE = 5
-#: Largest Hamming distance of a candidate. Windows of similarity 0.8 without repeated shingles differ in
+#: Largest Hamming distance of a candidate. Windows of similarity 0.8 differ in
 #: about 10 of 64 bits, and in more than 24 once in 360,000 times.
 RADIUS = 24
 #: Benchmark text sent to the tasks at once; a larger benchmark is compared in several passes.
@@ -35,6 +35,25 @@ def fingerprints(shingles: np.ndarray, start: np.ndarray, size: np.ndarray) -> n
     return (((votes[start + size] - votes[start]) > 0) << _BITS).sum(axis=1, dtype=np.uint64)
 
 
+def counted_fingerprints(shingles: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """SimHash of runs that repeat shingles: the second, third, ... of its kind in a run is a token of its own.
+
+    So a repeated shingle has no more weight than others. Runs without repeats have the same fingerprint as before.
+    """
+    prints = np.zeros(len(start), np.uint64)
+    for n in np.unique(size):
+        own = np.flatnonzero(size == n)
+        for part in np.array_split(own, len(own) * n // (1 << 18) + 1):
+            tokens = np.sort(shingles[start[part][:, None] + np.arange(n)], axis=1)
+            places = np.broadcast_to(np.arange(n), tokens.shape)
+            new = np.diff(tokens, axis=1, prepend=~tokens[:, :1]) != 0
+            earlier = (places - np.maximum.accumulate(np.where(new, places, 0), axis=1)).astype(np.uint64)
+            tokens = np.where(earlier > 0, join_ids(tokens, earlier), tokens)
+            for bit in _BITS:
+                prints[part] |= (2 * ((tokens >> bit) & np.uint64(1)).sum(axis=1) > n).astype(np.uint64) << bit
+    return prints
+
+
 def first_repeats(shingles: np.ndarray) -> np.ndarray:
     """For each place, where a shingle from there on first occurs again: a window that ends before has no repeats."""
     order = np.argsort(shingles, kind="stable")
@@ -45,11 +64,7 @@ def first_repeats(shingles: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items by size, with their fingerprints.
-
-    A repeated shingle outweighs others in a fingerprint, so fingerprints only rule out pairs in which
-    neither side repeats one.
-    """
+    """Benchmark items by size, with their fingerprints."""
 
     def __init__(self, ids: list, texts: list[bytes]):
         words = Words([letters(t) for t in texts])
@@ -59,18 +74,17 @@ class Items:
         shingles = window_ids(words.ids, 1, SHINGLE, np.arange(max(0, len(words.ids) - SHINGLE + 1)))
         self.shingles = [shingles[a : a + n] for a, n in zip(words.first[long], self.sizes)]
         self.known = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]))
-        self.prints = fingerprints(shingles, words.first[long], self.sizes) if len(long) else np.zeros(0, np.uint64)
+        self.prints = counted_fingerprints(shingles, words.first[long], self.sizes)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.known & np.uint64(len(self.seen) - 1)] = True
-        self.repeats = np.array([len(np.unique(x)) < len(x) for x in self.shingles], bool)
         self.order = np.argsort(self.sizes, kind="stable")
 
-    def near(self, prints: np.ndarray, sizes: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (window, item) of one size whose fingerprints lie within RADIUS or that repeat a shingle."""
+    def near(self, prints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (window, item) of one size whose fingerprints lie within RADIUS."""
         low, high = (np.searchsorted(self.sizes[self.order], sizes, side) for side in ("left", "right"))
         window = np.repeat(np.arange(len(prints)), high - low)
         item = self.order[np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(window))]
-        close = (np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS) | repeats[window] | self.repeats[item]
+        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
         return window[close], item[close]
 
 
@@ -107,8 +121,10 @@ def leaks(words: np.ndarray, items: Items, percent: int) -> Iterator[tuple[int,
             size.append(np.full(len(at), n))
         start, size = np.concatenate([*start, np.zeros(0, int)]), np.concatenate([*size, np.zeros(0, int)])
         if len(start):
+            prints = fingerprints(part, start, size)
             repeats = first_repeats(part)[start] < start + size
-            for w, i in zip(*items.near(fingerprints(part, start, size), size, repeats)):
+            prints[repeats] = counted_fingerprints(part, start[repeats], size[repeats])
+            for w, i in zip(*items.near(prints, size)):
                 alike = _similarity(part[start[w] : start[w] + size[w]], items.shingles[i])
                 if 100 * alike >= percent:
                     yield int(i), int(low + start[w]), alike
