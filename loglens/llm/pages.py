@@ -18,8 +18,10 @@ from loglens.sources.tables import read_table
 
 #: Markup, or the whole of an element whose content is no text.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|</?[a-z][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*+>|</?[a-z][^>]*+>""",
     re.S | re.I)
+#: What hides the rest of a page if it is never closed.
+HIDING = re.compile(r"<(?:!--|(?:script|style|noscript|template|svg|iframe)\b)", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,10 +66,16 @@ def leaves(html: str) -> list[Leaf]:
         if any(tag == "a" for tag, _ in stack):
             linked += len(text)
 
+    # No tag can end behind the last ">", so tags are looked for before it only.
+    last = html.rfind(">") + 1
+    hidden = HIDING.search(html, last)
+    end = hidden.start() if hidden else len(html)
     at = 0
-    for m in MARKUP.finditer(html):
+    for m in MARKUP.finditer(html, 0, last):
         add(html[at : m.start()])
         at = m.end()
+        if at == last and HIDING.match(m[0]) and not re.search(rf"</{m[1]}\s*>\Z" if m[1] else r"-->\Z", m[0], re.I):
+            end = at
         tag = (m[3] or "").lower()
         if not tag:
             continue
@@ -83,7 +91,7 @@ def leaves(html: str) -> list[Leaf]:
         if not m[2] and tag not in VOID and not m[4].endswith("/"):
             words = [w for a in NAMES.finditer(m[4]) for w in re.findall("[a-z]+", a[1].lower())]
             stack.append((tag, (tag, *words)))
-    add(html[at:])
+    add(html[at:end])
     close()
     return found
 
