@@ -67,14 +67,14 @@ def leaves(html: str) -> list[Leaf]:
             linked += len(text)
 
     # No tag can end behind the last ">", so tags are looked for before it only.
-    last = html.rfind(">") + 1
-    hidden = HIDING.search(html, last)
+    tags_end = html.rfind(">") + 1
+    hidden = HIDING.search(html, tags_end)
     end = hidden.start() if hidden else len(html)
     at = 0
-    for m in MARKUP.finditer(html, 0, last):
+    for m in MARKUP.finditer(html, 0, tags_end):
         add(html[at : m.start()])
         at = m.end()
-        if at == last and HIDING.match(m[0]) and not re.search(rf"</{m[1]}\s*>\Z" if m[1] else r"-->\Z", m[0], re.I):
+        if at == tags_end and HIDING.match(m[0]) and not re.search(rf"</{m[1]}\s*>\Z" if m[1] else r"-->\Z", m[0], re.I):
             end = at
         tag = (m[3] or "").lower()
         if not tag:
