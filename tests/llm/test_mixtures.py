@@ -54,3 +54,15 @@ def test_documents_are_taken_near_the_target_and_alike_in_reruns(spark):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixture_copies(df).count() == 0
+
+
+def test_every_document_is_listed_with_what_the_mixture_takes(spark):
+    import os
+    from loglens.llm.mixtures import mixed_documents
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = {r.doc_id: r for r in spark.read.parquet(base + "/documents.parquet").collect()}
+    got = mixed_documents(spark, base).collect()
+    words = {i: len((r.text or "").encode().split()) for i, r in texts.items()}
+    assert {r.doc_id: r["size"] for r in got} == words
+    targets = plain_targets({s: sum(words[i] for i, r in texts.items() if r.source == s) for s in {r.source for r in texts.values()}})
+    assert all(r.target == pytest.approx(targets[r.source]) and r.taken % max(r["size"], 1) == 0 and r.taken <= 3 * r["size"] for r in got)
