@@ -104,32 +104,96 @@ def _prune(percent: int):
     return run
 
 
+def _set_pairs(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Row ranges of a batch with the shingle sets of their texts ``x`` and ``y``."""
+    for part, left in slices(batch, "x"):
+        words = Words([t.lower() for t in left + [y.as_py().encode() for y in part.column("y")]])
+        sets = [shingle_set(words.ids[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
+        yield part, list(zip(sets[: len(left)], sets[len(left) :]))
+
+
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, left in slices(batch, "x"):
-                right = [y.as_py().encode() for y in part.column("y")]
-                words = Words([t.lower() for t in left + right])
-                sets = [shingle_set(words.ids[a:b], size) for a, b in zip(words.first[:-1], words.first[1:])]
-                linked = []
-                for x, y in zip(sets[: len(left)], sets[len(left) :]):
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * common >= percent * (len(x) + len(y) - common))
+            for part, pairs in _set_pairs(batch, size):
+                common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs]
+                linked = [100 * n >= percent * (len(x) + len(y) - n) for n, (x, y) in zip(common, pairs)]
                 yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
+def _differ(size: int, percent: int):
+    """What ``y`` lacks of ``x`` or adds to it; above an ``excess`` of 0 the two are not similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, pairs in _set_pairs(batch, size):
+                differences = [np.setxor1d(x, y, assume_unique=True) for x, y in pairs]
+                added = np.array([(len(d) + len(y) - len(x)) // 2 for d, (x, y) in zip(differences, pairs)], np.int64)
+                ends = np.cumsum([0, *map(len, differences)])
+                weight = 100 * (np.diff(ends) - added) + percent * added
+                excess = weight - (100 - percent) * np.array([len(x) for x, _ in pairs], np.int64)
+                values = pa.array(np.concatenate(differences).view(np.int64))
+                yield pa.RecordBatch.from_pydict({
+                    "a": part.column("a"), "b": part.column("b"), "root": part.column("root"), "weight": pa.array(weight),
+                    "excess": pa.array(excess), "differences": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+
+    return run
+
+
+def _side(key: str, of: DataFrame, value: str) -> DataFrame:
+    return of.select(F.col("node").alias(key), F.col(value).alias("x" if key == "a" else "y"))
+
+
+def _with_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` with the whole texts ``x`` of ``a`` and ``y`` of ``b``."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    rows = classes.join(needed, "node", "left_semi").select("node", "row")
+    texts = stored(docs.join(rows, "row").select("node", "text").dropDuplicates(["node"]), "texts")
+    return pairs.join(_side("a", texts, "text"), "a").join(_side("b", texts, "text"), "b")
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that are similar enough, decided on their full shingle sets."""
-    side = lambda key, of, value: of.select(F.col("node").alias(key), F.col(value).alias("x" if key == "a" else "y"))
-    compared = pairs.join(side("a", classes, "signature"), "a").join(side("b", classes, "signature"), "b")
+    compared = pairs.join(_side("a", classes, "signature"), "a").join(_side("b", classes, "signature"), "b")
     likely = stored(compared.select("a", "b", "x", "y").mapInArrow(_prune(percent), "a binary, b binary"), "likely")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = classes.join(needed, "node", "left_semi").select("node", "row")
-    texts = stored(docs.join(rows, "row").select("node", "text").dropDuplicates(["node"]), "texts")
-    full = likely.join(side("a", texts, "text"), "a").join(side("b", texts, "text"), "b")
-    return stored(full.select("a", "b", "x", "y").mapInArrow(_confirm(size, percent), "a binary, b binary"), "links")
+    full = _with_texts(likely, classes, docs).select("a", "b", "x", "y")
+    return stored(full.mapInArrow(_confirm(size, percent), "a binary, b binary"), "links")
+
+
+def _pairs_by_difference(rest: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links to the hubs of the buckets ``rest`` (band, node, root), and the other pairs that may be similar.
+
+    A bucket's hub is the node that shares most bands with others, so that texts differ little from it. Let
+    y differ from the hub by a weight w, 100 for each shingle it lacks and ``percent`` for each it adds,
+    and let x be too far from the hub to be linked, by an excess e over the weight allowed. By the
+    definition of the similarity, x and y are linked only if they share (e + w) / (100 + percent)
+    differences. Two sets that share n values also share one among all but the n - 1 most common values
+    of each, so only pairs that share a rare difference are formed, and no link is lost.
+    """
+    sizes = stored(rest.groupBy("band").agg(F.count(F.lit(1)).alias("nodes")), "sizes")
+    reach = stored(rest.join(sizes, "band").groupBy("node").agg(F.sum("nodes").alias("reach")), "reach")
+    hubs = rest.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).alias("hub"))
+    of_hub = rest.join(stored(hubs.select("band", F.col("hub.node").alias("a")), "hubs"), "band")
+    of_hub = stored(of_hub.filter("a <> node").select("a", F.col("node").alias("b"), "root").distinct(), "pairs")
+    differ = _with_texts(of_hub, classes, docs).select("a", "b", "root", "x", "y")
+    differ = stored(differ.mapInArrow(_differ(size, percent), "a binary, b binary, root binary, weight long, excess long, differences array<long>"), "differences")
+
+    each = differ.select("a", "b", "root", "weight", "excess", F.explode("differences").alias("difference"))
+    common = stored(each.groupBy("a", "difference").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1"), "common")
+    ordered = each.join(common, ["a", "difference"]).groupBy("a", "b", "root", "weight", "excess").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "difference"))).alias("ordered"))
+    ranked = ordered.select("*", F.posexplode("ordered")).withColumn("left", F.size("ordered") - F.col("pos"))
+    ranked = stored(ranked.select("a", "b", "root", "weight", "excess", "left", F.col("col.difference").alias("difference")), "ranked")
+    # Here "left" counts a text's differences from this one on: all that it can still share.
+    far = ranked.filter("excess > 0 AND excess <= 100 * left").select(
+        "a", "difference", F.col("b").alias("x"), F.col("root").alias("x_root"), F.col("excess").alias("x_excess"), F.col("left").alias("x_left"))
+    near = ranked.filter(F.col("weight") < (100 + percent) * F.col("left"))
+    shared = F.least("left", "x_left") * (100 + percent)
+    pairs = far.join(near, ["a", "difference"]).filter((F.col("root") != F.col("x_root")) & (F.col("x_excess") + F.col("weight") <= shared))
+    pairs = pairs.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
+    return differ.filter("excess <= 0").select("a", "b"), pairs
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -141,8 +205,9 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``row`` is ``repeats.row_key`` of the input row, and ``root`` names the group (null: no words).
 
     Texts with equal sets are one class from the start. Within a bucket of equal bands, each class is
-    first compared with one other, so a group of n near copies needs n comparisons. Classes that this
-    leaves in different components are then compared with all of their bucket's other components.
+    first compared with one other, so a group of n near copies needs n comparisons. Where this leaves a
+    bucket in several components, classes of different ones are compared if they share enough of their
+    differences from a central text.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows with equal ids
     stay separate texts; a null id never becomes a ``component_id`` if another id is reachable. An
@@ -162,12 +227,11 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     joined = buckets.join(components(links), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     joined = stored(joined, "joined")
-    split = joined.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("_last")).filter("main <> _last")
-    rest = stored(joined.join(split.select("band", "main"), "band"), "rest")
-    apart = rest.filter("root <> main").select("band", F.col("node").alias("x"), F.col("root").alias("x_root")).join(rest, "band")
-    apart = apart.filter("x_root <> root AND (root = main OR x < node)")
-    apart = apart.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    links = links.union(_links(stored(apart.join(near, ["a", "b"], "left_anti"), "pairs"), classes, docs, size, percent))
+    split = joined.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("_last"), F.count(F.lit(1)).alias("nodes"))
+    rest = stored(joined.join(split.filter("main <> _last AND nodes > 2").select("band"), "band"), "rest")
+    to_hubs, apart = _pairs_by_difference(rest, classes, docs, size, percent)
+    apart = stored(apart.join(near, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(to_hubs).union(_links(apart, classes, docs, size, percent))
 
     rows = profile.select("row", "id", "n_shingles", "node").join(components(links), "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,33 @@ def test_components_of_chains_and_stars(spark):
 
 def test_pruning_bound():
     assert least_matches(50, 80) < 40 < least_matches(350, 80) < 280
+
+
+def test_large_group_with_texts_just_under_the_threshold(spark):
+    """Two thousand made-up near copies, many of them close to the threshold, against all pairs."""
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(300)]
+    base = [rng.choice(vocabulary) for _ in range(120)]
+    texts = []
+    for _ in range(2000):
+        copy = list(base)
+        for _ in range(rng.choice([0, 1, 3, 6, 7, 8, 9, 10])):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], [rng.choice(vocabulary)], [copy[at], rng.choice(vocabulary)]])
+        texts.append(" ".join(copy))
+    sets = [_shingles(t, 2) for t in texts]
+    column = {s: i for i, s in enumerate(sorted(set().union(*sets)))}
+    has = np.zeros((len(sets), len(column)), np.float32)
+    for i, s in enumerate(sets):
+        has[i, [column[x] for x in s]] = 1
+    common, sizes = has @ has.T, has.sum(axis=1)
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    lowest = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, lowest, len(sets)).min(axis=1)
+        if (lower == lowest).all():
+            break
+        lowest = lower
+    assert 100 < len(set(lowest)) < 1900
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.id: r.component_id for r in near_duplicates(df, size=2).collect()} == dict(enumerate(lowest.tolist()))
