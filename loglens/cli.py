@@ -57,7 +57,7 @@ JOBS = {
         login_streams.blocklist_login_stream, traffic_streams.camera_speed_windows,
         traffic_streams.camera_arrival_windows, traffic_streams.camera_minute_store,
         orders.order_product_join, orders.category_sales, students.students_sql_json,
-        usage.usage_site_totals, web.visitor_sessions, logins.movie_ratings, friends.common_friends, cells.store_as_table,
+        usage.usage_site_totals, web.visitor_sessions, logins.movie_ratings, friends.common_friends, friends.friend_suggestions, logins.movie_recommendations, stations.station_traffic, cells.store_as_table,
         changelog.list_slices, changelog.chosen_hash_fields, training.score_samples, training.click_model_evaluation,
         traffic.camera_record_events, traffic.road_traffic_by_hour, traffic.camera_travel_times,
         traffic_streams.camera_speed_windows_watermarked, traffic_streams.camera_event_archive,

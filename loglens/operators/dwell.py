@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.timefmt import utc_epoch_seconds
-from loglens.operators.ordering import first_by
+from loglens.operators.ordering import first_by, with_latest
 
 
 def dwell_time(visits: DataFrame, unit: str = "raw", out: str = "dwell") -> DataFrame:
@@ -52,3 +52,28 @@ def top_located_station(dwell: DataFrame, stations: DataFrame) -> DataFrame:
     located = locate_dwell(dwell, stations)
     best = [-F.col("dwell"), F.col("lac"), F.col("lon"), F.col("lat")]
     return first_by(located, ["phone"], best, ["lac", "dwell", "lon", "lat"])
+
+
+def station_traffic(usage: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(lac, lines, phones, up, down, total)``: usage lines totalled by the station their phone entered last.
+
+    ``usage`` holds ``(phone, time, up, down)`` with the time in epoch milliseconds. Of stations entered at the
+    same time the smallest ``lac`` counts. Lines from before a phone's first entry, or without a time, have an
+    empty ``lac``.
+
+    Lines and entries are first reduced to one row per phone and time, then each row takes the newest entry so
+    far: no phone's history is joined with its lines.
+    """
+    lines = usage.groupBy("phone", "time").agg(F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    entered = visits.filter(F.col("event") == "1").select(
+        "phone", (utc_epoch_seconds(F.col("time"), "yyyyMMddHHmmss") * 1000).alias("time"), F.struct(F.col("lac").isNull().alias("unknown"), "lac").alias("entry"))
+    entries = entered.filter(F.col("phone").isNotNull() & F.col("time").isNotNull()).groupBy("phone", "time").agg(F.min("entry").alias("entry"))
+    moments = lines.unionByName(entries, allowMissingColumns=True).groupBy("phone", "time").agg(
+        F.max("entry").alias("entry"), *[F.max(c).alias(c) for c in ("lines", "up", "down")])
+    placed = with_latest(moments, "phone", "time", "entry", "at").filter(F.col("lines").isNotNull())
+    lac = F.when(F.col("at").isNull(), "").otherwise(F.col("at.lac")).alias("lac")
+    # One row per phone first: a station with a large share of the lines then has no large group left.
+    per_phone = placed.groupBy(lac, "phone").agg(*[F.sum(c).alias(c) for c in ("lines", "up", "down")])
+    sums = per_phone.groupBy("lac").agg(
+        F.sum("lines").alias("lines"), F.count("phone").alias("phones"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return sums.withColumn("total", F.col("up") + F.col("down"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.ordering import sorted_collect
+from loglens.operators.ordering import sorted_collect, top_n_per_group
 from loglens.operators.skew import join_dealt
 from loglens.session import checkpoint_root
 from loglens.sources.tables import stored
@@ -67,6 +67,23 @@ def common_friends(edges: DataFrame) -> DataFrame:
     return rows.select("side.person", "side.friend", "common", F.size("common").alias("n"))
 
 
+def friend_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
+    """``(person, rank, suggestion, common)``: up to ``n`` names that most of a person's friends list and the person does not.
+
+    ``common`` counts those friends; ties go to the smaller name. Repeated edges count once.
+
+    Every way of two links is one row of the join, counted before it is shuffled. The links to a friend whom many list
+    are dealt to several tasks.
+    """
+    links = stored(edges.select("person", "friend").distinct(), "friend-links")
+    ways = join_dealt(
+        links.select("person", F.col("friend").alias("via")), links.select(F.col("person").alias("via"), F.col("friend").alias("suggestion")), ["via"])
+    counted = ways.filter(F.col("person") != F.col("suggestion")).groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("common"))
+    unlisted = counted.join(links.withColumnRenamed("friend", "suggestion"), ["person", "suggestion"], "left_anti")
+    best = top_n_per_group(unlisted, ["person"], [F.desc("common"), "suggestion"], n)
+    return best.select("person", "rank", "suggestion", "common")
+
+
 def pagerank(
     edges: DataFrame,
     iterations: int = 20,

@@ -82,6 +82,28 @@ def with_running_total(
     return summed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_inside")).drop("_part", "_offset", "_inside")
 
 
+def with_latest(
+    df: DataFrame, key: str, order: str, value: str, name: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Adds ``name``, the newest non-null ``value`` of the row's ``key`` at or before the row's ``order``.
+
+    ``(key, order)`` is unique; rows without an ``order`` come before all others. Rows are range-partitioned and
+    stored, so a key with a large share of them spans several tasks. Only the key that a partition begins with can
+    reach back beyond it: one row per partition carries the newest value over.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, key, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    newest = F.max(F.when(F.col(value).isNotNull(), F.struct(key, order, F.col(value).alias("_value")))).alias("_newest")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("_part").agg(newest).select("_part", F.last("_newest", ignorenulls=True).over(before).alias("_carried"))
+    inside = Window.partitionBy("_part", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = ranged.withColumn("_inside", F.last(value, ignorenulls=True).over(inside)).join(F.broadcast(carried), "_part")
+    earlier = F.when(F.col(f"_carried.{key}") == F.col(key), F.col("_carried._value"))
+    return filled.withColumn(name, F.coalesce("_inside", earlier)).drop("_part", "_inside", "_carried")
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -32,6 +32,11 @@ def common_friends(spark: SparkSession, base: str, output: str | None = None) ->
     return stored(graph.common_friends(_edges(spark, base)), "common-friends", output)
 
 
+def friend_suggestions(spark: SparkSession, base: str, n: int = 10, output: str | None = None) -> DataFrame:
+    """For every person, up to ``n`` people they don't list but most of their friends do; written as Parquet."""
+    return stored(graph.friend_suggestions(_edges(spark, base), n), "friend-suggestions", output)
+
+
 def pagerank(spark: SparkSession, base: str, iterations: int = 20) -> DataFrame:
     """Unnormalised link rank of the friend graph after ``iterations`` rounds."""
     return graph.pagerank(_edges(spark, base), iterations)
@@ -61,6 +66,15 @@ WHERE a.person <> a.friend AND b.friend <> a.person AND b.friend <> a.friend
 GROUP BY a.person, a.friend
 """
 
+FRIEND_SUGGESTIONS_SQL = FRIEND_EDGES_SQL + """
+, l AS (SELECT DISTINCT person, friend FROM edges),
+c AS (SELECT a.person, b.friend AS suggestion, count(*) AS common FROM l a JOIN l b ON b.person = a.friend
+      WHERE b.friend <> a.person AND NOT EXISTS (SELECT 1 FROM l WHERE l.person = a.person AND l.friend = b.friend)
+      GROUP BY 1, 2)
+SELECT person, CAST(row_number() OVER (PARTITION BY person ORDER BY common DESC, suggestion) AS INTEGER) AS rank, suggestion, common
+FROM c QUALIFY rank <= 10
+"""
+
 PAGERANK_SQL = FRIEND_EDGES_SQL.replace("WITH lines", "WITH RECURSIVE lines", 1) + """
 , links AS (SELECT DISTINCT person AS src, friend AS dst FROM edges),
 deg AS (SELECT src, count(*) AS out FROM links GROUP BY src),

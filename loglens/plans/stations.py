@@ -67,6 +67,13 @@ def subscriber_profile(spark: SparkSession, base: str) -> DataFrame:
     return totals.join(top, "phone", "left").select("phone", "up", "down", "total", "province", "top_lac")
 
 
+def station_traffic(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Lines, phones and bytes carried by each station, from where every phone was at the time; written as Parquet."""
+    lines = read_table(spark, base, "usage_lines").select("line")
+    usage = usage_ops.usage_fields(lines, keep=()).filter(F.col("reason").isNull()).select("phone", "time", "up", "down")
+    return stored(ops.station_traffic(usage, _visits(spark, base)), "station-traffic", output)
+
+
 DWELL_RAW_SQL = """
 WITH d AS (SELECT phone, lac, CAST(sum(CASE WHEN event = '1' THEN -TRY_CAST(time AS BIGINT) ELSE TRY_CAST(time AS BIGINT) END) AS BIGINT) AS dwell
            FROM station_visits GROUP BY phone, lac)
@@ -119,3 +126,15 @@ SELECT u.phone, u.up, u.down, u.total,
             WHEN left(u.phone, 3) = '186' THEN 'gansu' ELSE 'other' END AS province, t.top_lac
 FROM usage u LEFT JOIN top t ON u.phone = t.phone
 """
+
+STATION_TRAFFIC_SQL = PARSED_USAGE_SQL + """
+, timed AS (
+  SELECT phone, up, down, rtrim(string_split(ltrim(line, chr(65279)), chr(9))[1], ' ') AS t FROM fields
+  WHERE nf >= 5 AND up IS NOT NULL AND down IS NOT NULL
+), u AS (SELECT phone, up, down, CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS at FROM timed),
+v AS (SELECT phone, CAST(epoch_ms(try_strptime(time, '%Y%m%d%H%M%S')) AS BIGINT) AS at, min(lac) AS lac, true AS known
+      FROM station_visits WHERE event = '1' GROUP BY 1, 2)
+SELECT CASE WHEN v.known THEN v.lac ELSE '' END AS lac, count(*) AS lines, count(DISTINCT u.phone) AS phones,
+       CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM u ASOF LEFT JOIN v ON u.phone = v.phone AND u.at >= v.at GROUP BY 1
+"""

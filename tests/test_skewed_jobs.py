@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.operators.graph import common_friends
+from loglens.operators.dwell import station_traffic
+from loglens.operators.graph import common_friends, friend_suggestions
 from loglens.operators.skew import join_dealt
 from loglens.operators.web import visits
 
@@ -57,3 +58,43 @@ def test_visits_of_a_busy_visitor(spark):
     text = lambda t: t.isoformat(" ").rstrip("0").rstrip(".") if t.microsecond else t.isoformat(" ")
     assert {(r.visitor, r.started): (r.ended, r.requests, r.pages, r.bytes) for r in got} == {
         (v, text(s)): (text(e), n, len(pages), size) for (v, s), (e, n, pages, size) in expected.items()}
+
+
+def test_traffic_of_a_busy_phone(spark):
+    """One phone with most lines and entries, which span all partitions; phones without entries, lines without a time."""
+    rng = random.Random(8)
+    start = int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+    phone = lambda: rng.choice(["busy"] * 8 + ["calm", "rare", "still"])
+    stamp = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    entered = [(p, start + rng.randrange(3000), rng.choice("abcd"), rng.choice("1110")) for p in (phone() for _ in range(150)) if p != "still"]
+    used = [(phone(), rng.choice([None, 1000 * (start + rng.randrange(-100, 3100)) + rng.choice([0, 999])]), rng.randrange(9), 1) for _ in range(900)]
+    expected = {}
+    for p, at, up, down in used:
+        known = [(-s, lac) for q, s, lac, event in entered if q == p and event == "1" and at is not None and 1000 * s <= at]
+        total = expected.setdefault(min(known)[1] if known else "", [0, set(), 0, 0])
+        total[0], total[2], total[3] = total[0] + 1, total[2] + up, total[3] + down
+        total[1].add(p)
+    visits_table = spark.createDataFrame([(p, stamp(s), lac, e) for p, s, lac, e in entered], "phone string, time string, lac string, event string")
+    got = station_traffic(spark.createDataFrame(used, "phone string, time long, up long, down long"), visits_table).collect()
+    assert {r.lac: (r.lines, r.phones, r.up, r.down, r.total) for r in got} == {
+        lac: (n, len(phones), up, down, up + down) for lac, (n, phones, up, down) in expected.items()}
+
+
+def test_suggestions_through_a_hub(spark):
+    """A hub whom everyone lists, self and repeated edges, and more than enough names with equal counts."""
+    rng = random.Random(9)
+    people = [f"p{i}" for i in range(60)]
+    edges = [(p, "hub") for p in people] + [("hub", p) for p in people[::3]] + [("hub", "hub"), ("p1", "p1")]
+    edges += [(p, rng.choice([*people, "ghost"])) for p in people for _ in range(rng.randrange(6))]
+    lists = {}
+    for p, f in edges:
+        lists.setdefault(p, set()).add(f)
+    expected = []
+    for p in lists:
+        counts = {}
+        for c in (c for f in lists[p] for c in lists.get(f, ()) if c != p and c not in lists[p]):
+            counts[c] = counts.get(c, 0) + 1
+        best = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10]
+        expected += [(p, i + 1, c, n) for i, (c, n) in enumerate(best)]
+    got = friend_suggestions(spark.createDataFrame(edges, "person string, friend string")).collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
