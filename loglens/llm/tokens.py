@@ -23,8 +23,11 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No piece of PATTERN spans two of these chunks, so a chunk's tokens do not depend on its place.
 CHUNK = f"[{SPACE}]+(?![^{SPACE}])| ?[^{SPACE}]+|[{SPACE}]"
 
-#: A word takes one round per contraction. Longer pieces, rare and often junk, go to tiktoken's heap.
-MAX_ROUNDS = 400
+#: A word takes one round per contraction, so longer ones are contracted in parts, which overlap by half of PART_BYTES.
+WORD_BYTES = 256
+PART_BYTES = 64
+#: Parts contracted in one query, which keeps a row for each token and round.
+QUERY_PARTS = 1024
 #: Chunks whose tokens a worker remembers, about 200 bytes each.
 REMEMBERED = 800_000
 #: Words contracted in one query, and bytes of text encoded at once; both bound a task's memory.
@@ -50,6 +53,30 @@ FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING
 GROUP BY word ORDER BY word
 """
 
+# The same for parts of long pieces, with all occurrences of the minimum-rank pair at once, leftmost first: of pairs
+# that overlap in a row, every other one is contracted.
+CONTRACT_PARTS = """
+WITH RECURSIVE state AS (
+  SELECT word, pos, size, token, 0 AS step FROM letters
+  UNION ALL
+  SELECT word, pos, CASE WHEN joins THEN size + next_size ELSE size END, CASE WHEN joins THEN pair ELSE token END, step + 1
+  FROM (
+    SELECT *, lag(joins, 1, false) OVER (PARTITION BY word ORDER BY pos) AS gone
+    FROM (
+      SELECT *, least AND row_number() OVER (PARTITION BY word, least, place - nth ORDER BY pos) % 2 = 1 AS joins
+      FROM (
+        SELECT *, row_number() OVER (PARTITION BY word, least ORDER BY pos) AS nth
+        FROM (
+          SELECT s.*, m.token AS pair, min(m.token) OVER (PARTITION BY word) AS lowest, coalesce(m.token = lowest, false) AS least
+          FROM (SELECT *, row_number() OVER w AS place, lead(token) OVER w AS next_token, lead(size) OVER w AS next_size
+                FROM state WINDOW w AS (PARTITION BY word ORDER BY pos)) s
+          LEFT JOIN merges m ON m.first = s.token AND m.second = s.next_token))))
+  WHERE lowest IS NOT NULL AND NOT gone)
+SELECT word, list(token ORDER BY pos) AS tokens
+FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
+GROUP BY word ORDER BY word
+"""
+
 
 class Codec:
     """The vocabulary of one rank file in an in-process database, with the chunks met so far."""
@@ -61,6 +88,8 @@ class Codec:
         self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines() if line)}
         self.split, self.chunk = regex.compile(PATTERN), re.compile(CHUNK)
         self.letter = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
+        self.size = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.size[list(self.ranks.values())] = [len(t) for t in self.ranks]
         self.known: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         halves = [(self.ranks.get(t[:i]), self.ranks.get(t[i:]), r) for t, r in self.ranks.items() for i in range(1, len(t))]
@@ -73,17 +102,46 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+    def _contract(self, pieces: list[bytes], query: str = CONTRACT) -> list[bytes]:
         sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
         raw = np.frombuffer(b"".join(pieces), np.uint8)
         self._table("letters", {
             "word": np.repeat(np.arange(len(pieces), dtype=np.int32), sizes),
             "pos": (np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32),
             "size": np.ones(len(raw), np.int32), "token": self.letter[raw]})
-        lists = self.db.sql(CONTRACT).to_arrow_table().column("tokens").combine_chunks()
+        lists = self.db.sql(query).to_arrow_table().column("tokens").combine_chunks()
         ids, ends = lists.values.to_numpy().astype("<u4").tobytes(), lists.offsets.to_numpy() * 4
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
+    def _contract_long(self, piece: bytes) -> bytes:
+        """Tokens of a piece of any length, contracted in parts that overlap.
+
+        A sequence of tokens is right if every two neighbours are. So two parts fit together at any token
+        that both have in the same place. Parts without such a token are contracted again as one.
+        """
+        starts = range(0, max(1, len(piece) - PART_BYTES // 2), PART_BYTES)
+        parts = [(a, min(a + PART_BYTES * 3 // 2, len(piece))) for a in starts]
+        done: dict[tuple[int, int], np.ndarray] = {}  # place and token, as one number each
+        while True:
+            new = [part for part in parts if part not in done]
+            for i in range(0, len(new), QUERY_PARTS):
+                some = new[i : i + QUERY_PARTS]
+                for part, ids in zip(some, self._contract([piece[a:b] for a, b in some], CONTRACT_PARTS)):
+                    ids = np.frombuffer(ids, "<u4").astype(np.int64)
+                    done[part] = (part[0] + np.cumsum(self.size[ids]) - self.size[ids] << 32) + ids
+            shared = [np.intersect1d(done[a], done[b], assume_unique=True)[:1] for a, b in zip(parts, parts[1:])]
+            if all(map(len, shared)):
+                cuts = [-1, *[int(x[0]) for x in shared], np.iinfo(np.int64).max]
+                kept = [done[part][(done[part] >= a) & (done[part] < b)] for part, a, b in zip(parts, cuts, cuts[1:])]
+                return (np.concatenate(kept) & 0xFFFFFFFF).astype("<u4").tobytes()
+            joined = parts[:1]
+            for part, same in zip(parts[1:], shared):
+                if len(same):
+                    joined.append(part)
+                else:
+                    joined[-1] = joined[-1][0], part[1]
+            parts = joined
+
     def _learn(self, chunks: set[str]) -> None:
         missing = [c for c in chunks if c not in self.known]
         if len(self.known) + len(missing) > REMEMBERED:
@@ -92,14 +150,10 @@ class Codec:
         parts = [[p.encode() for p in self.split.findall(c)] for c in missing]
         tokens = {p: self.ranks[p].to_bytes(4, "little") for part in parts for p in part if p in self.ranks}
         rest = {p for part in parts for p in part if p not in tokens}
-        short = [p for p in rest if len(p) <= MAX_ROUNDS]
+        short = [p for p in rest if len(p) <= WORD_BYTES]
         for i in range(0, len(short), QUERY_WORDS):
             tokens.update(zip(short[i : i + QUERY_WORDS], self._contract(short[i : i + QUERY_WORDS])))
-        if len(short) < len(rest):
-            import tiktoken
-
-            heap = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-            tokens.update((p, np.array(heap.encode_ordinary(p.decode()), "<u4").tobytes()) for p in rest if len(p) > MAX_ROUNDS)
+        tokens.update((p, self._contract_long(p)) for p in rest if len(p) > WORD_BYTES)
         self.known.update((c, b"".join([tokens[p] for p in part])) for c, part in zip(missing, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:

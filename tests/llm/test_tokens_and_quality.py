@@ -16,7 +16,10 @@ TEXTS = [None, "", " ", "  \n\n  x", "don't we'll  stop\t\tnow\r\n", "Größe  1
 
 def test_tokens_match_the_library(spark):
     rng = random.Random(1)
-    texts = TEXTS + ["".join(rng.choice("ab é\n '.19ßthe ") for _ in range(rng.randrange(200))) for _ in range(100)]
+    # Words of many parts: repeated at odd distances, without any order, or both.
+    long = ["abc" * 3000, "ha" * 30_001, "=-" * 777 + "=" * 1001, "".join(rng.choice("aab") for _ in range(5000)), " " * 5000 + "end"]
+    long += ["xyz" * 999 + "".join(rng.choice(["the", "upon", "naïve", "一二", "q"]) for _ in range(2000)) + "xyz" * 999]
+    texts = TEXTS + long + ["".join(rng.choice("ab é\n '.19ßthe ") for _ in range(rng.randrange(200))) for _ in range(100)]
     ranks = read_ranks()
     vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
