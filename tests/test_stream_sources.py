@@ -58,6 +58,24 @@ def test_state_stops_growing(spark, workdir):
     assert len(kept) == 24 and max(kept[2:]) <= max(kept[:2]) + 10 and kept[-1] < 300
 
 
+def test_a_large_piece_is_read_by_many_tasks(spark):
+    noise = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(5)])
+    replay = Replay(spark.range(60000).select("id", noise.alias("value")), "id", 1)
+    assert len(list(replay.land())) == 1
+    shares = spark.read.parquet(replay._folder).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) > 1 and sum(r["count"] for r in shares) == 60000
+
+
+def test_a_message_is_parsed_once(spark):
+    """Conditions on several fields of an event do not each parse its text again."""
+    messages = spark.createDataFrame([(START, message("k", START)), (START, "no message")], "ts timestamp, value string")
+    ops = traffic_streams.ops
+    jobs = [ops.valid_events(ops.decode_events(messages, keep=("ts",))), ops.archive_events(messages), ops.road_hours(messages), ops.camera_trips(messages)]
+    for job in jobs:
+        assert job._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [r.camera_id for r in jobs[0].collect()] == ["k"]
+
+
 @pytest.fixture
 def text_folder(workdir):
     def land(lines, name):
