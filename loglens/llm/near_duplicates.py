@@ -146,24 +146,25 @@ def _side(key: str, of: DataFrame, value: str) -> DataFrame:
     return of.select(F.col("node").alias(key), F.col(value).alias("x" if key == "a" else "y"))
 
 
-def _with_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` with the whole texts ``x`` of ``a`` and ``y`` of ``b``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = classes.join(needed, "node", "left_semi").select("node", "row")
-    texts = stored(docs.join(rows, "row").select("node", "text").dropDuplicates(["node"]), "texts")
-    return pairs.join(_side("a", texts, "text"), "a").join(_side("b", texts, "text"), "b")
+def _with_both(pairs: DataFrame, of: DataFrame, value: str) -> DataFrame:
+    """``pairs`` with the ``value`` of ``a`` as ``x`` and that of ``b`` as ``y``."""
+    return pairs.join(_side("a", of, value), "a").join(_side("b", of, value), "b")
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures leave a chance that they are similar enough."""
+    compared = _with_both(pairs, classes, "signature").select("a", "b", "x", "y")
+    return stored(compared.mapInArrow(_prune(percent), "a binary, b binary"), "likely")
+
+
+def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that are similar enough, decided on their full shingle sets."""
-    compared = pairs.join(_side("a", classes, "signature"), "a").join(_side("b", classes, "signature"), "b")
-    likely = stored(compared.select("a", "b", "x", "y").mapInArrow(_prune(percent), "a binary, b binary"), "likely")
-    full = _with_texts(likely, classes, docs).select("a", "b", "x", "y")
+    full = _with_both(likely, texts, "text").select("a", "b", "x", "y")
     return stored(full.mapInArrow(_confirm(size, percent), "a binary, b binary"), "links")
 
 
-def _pairs_by_difference(rest: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links to the hubs of the buckets ``rest`` (band, node, root), and the other pairs that may be similar.
+def _pairs_by_difference(rest: DataFrame, texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links to the hubs of the buckets ``rest`` (band, node, nodes, root), and the other pairs that may be similar.
 
     A bucket's hub is the node that shares most bands with others, so that texts differ little from it. Let
     y differ from the hub by a weight w, 100 for each shingle it lacks and ``percent`` for each it adds,
@@ -172,12 +173,11 @@ def _pairs_by_difference(rest: DataFrame, classes: DataFrame, docs: DataFrame, s
     differences. Two sets that share n values also share one among all but the n - 1 most common values
     of each, so only pairs that share a rare difference are formed, and no link is lost.
     """
-    sizes = stored(rest.groupBy("band").agg(F.count(F.lit(1)).alias("nodes")), "sizes")
-    reach = stored(rest.join(sizes, "band").groupBy("node").agg(F.sum("nodes").alias("reach")), "reach")
+    reach = stored(rest.groupBy("node").agg(F.sum("nodes").alias("reach")), "reach")
     hubs = rest.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).alias("hub"))
     of_hub = rest.join(stored(hubs.select("band", F.col("hub.node").alias("a")), "hubs"), "band")
     of_hub = stored(of_hub.filter("a <> node").select("a", F.col("node").alias("b"), "root").distinct(), "pairs")
-    differ = _with_texts(of_hub, classes, docs).select("a", "b", "root", "x", "y")
+    differ = _with_both(of_hub, texts, "text").select("a", "b", "root", "x", "y")
     differ = stored(differ.mapInArrow(_differ(size, percent), "a binary, b binary, root binary, weight long, excess long, differences array<long>"), "differences")
 
     each = differ.select("a", "b", "root", "weight", "excess", F.explode("differences").alias("difference"))
@@ -219,19 +219,28 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = stored(profile.filter("node IS NOT NULL").select("node", "row", "signature").dropDuplicates(["node"]), "classes")
 
     banded = classes.select("node", "signature").mapInArrow(_bands, "band long, node binary")
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).filter("hub <> _last")
-    buckets = stored(banded.join(stored(shared.select("band", "hub"), "hubs"), "band"), "buckets")
-    near = buckets.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # Few bands are shared, so the rows of all bands are counted without their nodes first.
+    sizes = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1"), "sizes")
+    buckets = stored(banded.join(sizes, "band"), "buckets")
+    hubs = stored(buckets.groupBy("band").agg(F.min("node").alias("hub")), "hubs")
+    near = buckets.join(hubs, "band").filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     near = stored(near, "pairs")
-    links = _links(near, classes, docs, size, percent)
+    likely = _likely(near, classes, percent)
+
+    # All texts that any later step compares: a bucket of two has no other pair than the one just judged.
+    large = buckets.filter("nodes > 2")
+    compared = likely.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
+    chosen = classes.join(compared, "node", "left_semi").select("node", "row")
+    texts = stored(docs.join(chosen, "row").select("node", "text").dropDuplicates(["node"]), "texts")
+    links = _links(likely, texts, size, percent)
 
-    joined = buckets.join(components(links), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    joined = large.join(components(links), "node", "left").select("band", "node", "nodes", F.coalesce("root", "node").alias("root"))
     joined = stored(joined, "joined")
-    split = joined.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("_last"), F.count(F.lit(1)).alias("nodes"))
-    rest = stored(joined.join(split.filter("main <> _last AND nodes > 2").select("band"), "band"), "rest")
-    to_hubs, apart = _pairs_by_difference(rest, classes, docs, size, percent)
+    split = joined.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("_last"))
+    rest = stored(joined.join(split.filter("main <> _last").select("band"), "band"), "rest")
+    to_hubs, apart = _pairs_by_difference(rest, texts, size, percent)
     apart = stored(apart.join(near, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(to_hubs).union(_links(apart, classes, docs, size, percent))
+    links = links.union(to_hubs).union(_links(_likely(apart, classes, percent), texts, size, percent))
 
     rows = profile.select("row", "id", "n_shingles", "node").join(components(links), "node", "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))

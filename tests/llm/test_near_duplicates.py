@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.llm import near_duplicates as module
 from loglens.llm.components import components
 from loglens.llm.near_duplicates import least_matches, near_duplicates, one_of_each_group
 
@@ -51,6 +52,26 @@ def test_odd_ids(spark):
         "Row(doc_id=4, text='a b c')", "Row(doc_id=4, text='d e f')", "Row(doc_id=4, text=None)", "Row(doc_id=4, text=None)"]
 
 
+def test_texts_are_gathered_once_and_bands_counted_without_nodes(spark, monkeypatch):
+    """Made-up near copies that need every step, beside null, empty and repeated texts."""
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(300)}" for _ in range(120)]
+    texts = [None, "", "alone", "alone"]
+    for changes in [0, 0, 2, 5, 7, 8, 9, 10] * 4:
+        copy = list(base)
+        for _ in range(changes):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(300)}"
+        texts.append(" ".join(copy))
+    kept, write = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df, name: kept.append(df.columns) or write(df, name))
+    df = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = near_duplicates(df, size=2)
+    assert groups.count() == len(texts)
+    assert groups.filter("n_shingles = 0 AND root IS NULL").count() == 2
+    assert sum("text" in columns for columns in kept) == 1
+    assert next(columns for columns in kept if "band" in columns) == ["band", "nodes"]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 200), (7, 7)]
     df = spark.createDataFrame(links, "a long, b long")
