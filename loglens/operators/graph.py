friend_suggestions: count a person's suggestions in one place

Symptom: The job shuffled 151 MB for 3.5 MB of friend lists, and more with every added partition.
Evidence: Counts were spread by person and name, joined there with a second copy of the links, and 2.5 million of them were then shuffled again to rank them by person (28 MB), since no partition saw all names of a person.
Fix: The names found and the names already listed go to the person's partition together, are counted there, and only the ten best move on. A person with a very long list is dealt to several partitions, so no task gets a whole long list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 726 -> 726 s, shuffle 1.91 -> 1.36 GB, spill 0.03 -> 0.00 GB, read 0.40 -> 0.44 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1225 -> 772 MB; at 6 GB of input CPU 3215 -> 2447 s, shuffle 13.26 -> 8.39 GB, spill 4.39 -> 4.57 GB, read 2.49 -> 2.72 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 2114 -> 1208 MB; with hot keys, at 1 GB of input CPU 660 -> 690 s, shuffle 1.91 -> 1.36 GB, spill 0.03 -> 0.00 GB, read 0.40 -> 0.44 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1225 -> 772 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import sorted_collect, top_n_per_group
-from loglens.operators.skew import join_dealt
+from loglens.operators.skew import hot_keys, join_dealt
 from loglens.session import checkpoint_root
 from loglens.sources.tables import stored
 
@@ -72,15 +72,22 @@ def friend_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
 
     ``common`` counts those friends; ties go to the smaller name. Repeated edges count once.
 
-    Every way of two links is one row of the join, counted before it is shuffled. The links to a friend whom many list
-    are dealt to several tasks.
+    Every way of two links is one row of the join. All ways of a person are counted in one place, together with the
+    links that rule a name out, so only the best names of each person move on. The links to a friend whom many list
+    are dealt to several tasks, and so are the names found for a person with a very long list.
     """
     links = stored(edges.select("person", "friend").distinct(), "friend-links")
     ways = join_dealt(
         links.select("person", F.col("friend").alias("via")), links.select(F.col("person").alias("via"), F.col("friend").alias("suggestion")), ["via"])
-    counted = ways.filter(F.col("person") != F.col("suggestion")).groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("common"))
-    unlisted = counted.join(links.withColumnRenamed("friend", "suggestion"), ["person", "suggestion"], "left_anti")
-    best = top_n_per_group(unlisted, ["person"], [F.desc("common"), "suggestion"], n)
+    found = ways.filter(F.col("person") != F.col("suggestion")).select("person", "suggestion", F.lit(False).alias("listed"))
+    listed = links.select("person", F.col("friend").alias("suggestion"), F.lit(True).alias("listed"))
+    dealt = found.union(listed).join(hot_keys(links, ["person"]), "person", "left").select(
+        "person", "suggestion", "listed", F.pmod(F.xxhash64("suggestion"), F.coalesce("_tasks", F.lit(1))).alias("_task"))
+    # Twice the usual number of partitions, since a task holds its names while it counts them.
+    parts = 2 * int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = dealt.repartition(parts, "person", "_task").groupBy("person", "_task", "suggestion").agg(
+        F.count(F.lit(1)).alias("common"), F.bool_or("listed").alias("listed"))
+    best = top_n_per_group(counted.filter("NOT listed"), ["person"], [F.desc("common"), "suggestion"], n)
     return best.select("person", "rank", "suggestion", "common")
 
 

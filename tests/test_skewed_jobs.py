@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,17 @@ def test_suggestions_through_a_hub(spark):
         expected += [(p, i + 1, c, n) for i, (c, n) in enumerate(best)]
     got = friend_suggestions(spark.createDataFrame(edges, "person string, friend string")).collect()
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_names_are_counted_where_their_person_is(spark):
+    """One person lists most names; missing names, repeated edges and an empty graph give nothing more."""
+    crowd = [f"c{i:03d}" for i in range(300)]
+    edges = [("busy", c) for c in crowd] + [(c, f"{c[:3]}x") for c in crowd] + [("fan", "busy")] * 2
+    edges += [(None, "busy"), ("busy", None), ("fan", None)]
+    links = spark.createDataFrame(edges, "person string, friend string")
+    got = friend_suggestions(links)
+    # Of all ways of two links only the best names of a person are moved again.
+    assert "hashpartitioning(person, suggestion" not in re.sub(r"#\d+", "", got._jdf.queryExecution().executedPlan().toString())
+    found = {(r.person, r.rank): (r.suggestion, r.common) for r in got.collect()}
+    assert found == {("busy", i + 1): (f"c{i:02d}x", 10) for i in range(10)} | {("fan", i + 1): (c, 1) for i, c in enumerate(crowd[:10])}
+    assert friend_suggestions(links.limit(0)).count() == 0
