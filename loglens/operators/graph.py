@@ -50,7 +50,8 @@ def common_friends(edges: DataFrame) -> DataFrame:
     sizes = stored(links.groupBy("person").agg(F.count(F.lit(1)).alias("size")), "friend-list-sizes")
     # Friends without a list of their own drop out here.
     listed = join_dealt(links, sizes.select(F.col("person").alias("friend"), F.col("size").alias("friend_size")), ["friend"])
-    both = listed.join(sizes, "person")
+    # Who lists only this friend has nobody in common with them.
+    both = listed.join(sizes.filter("size > 1"), "person")
     own_shorter = F.struct("size", "person") < F.struct(F.col("friend_size").alias("size"), F.col("friend").alias("person"))
     pairs = both.select(
         F.when(own_shorter, F.col("person")).otherwise(F.col("friend")).alias("short"),
@@ -58,7 +59,7 @@ def common_friends(edges: DataFrame) -> DataFrame:
     pairs = stored(pairs.groupBy("short", "long").agg(
         F.bool_or("short_lists").alias("short_lists"), F.bool_or(~F.col("short_lists")).alias("long_lists")), "friend-pairs")
     asked = join_dealt(pairs, links.select(F.col("person").alias("short"), F.col("friend").alias("name")), ["short"])
-    found = asked.join(links.select(F.col("person").alias("long"), F.col("friend").alias("name")), ["long", "name"], "left_semi")
+    found = asked.filter("name <> long").join(links.select(F.col("person").alias("long"), F.col("friend").alias("name")), ["long", "name"], "left_semi")
     common = found.groupBy("short", "long", "short_lists", "long_lists").agg(F.sort_array(F.collect_list("name")).alias("common"))
     sides = F.array(
         F.when(F.col("short_lists"), F.struct(F.col("short").alias("person"), F.col("long").alias("friend"))),

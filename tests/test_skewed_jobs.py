@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators import graph
 from loglens.operators.dwell import station_traffic
 from loglens.operators.graph import common_friends, friend_suggestions
 from loglens.operators.skew import join_dealt
@@ -37,6 +38,20 @@ def test_common_friends_with_a_hub(spark):
     assert all(r.n == len(r.common) for r in got)
 
 
+def test_common_friends_leave_out_lists_of_one_early(spark, monkeypatch):
+    """Mutual and repeated edges, lists of one friend, missing names and an empty graph."""
+    kept, write = {}, graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: kept.setdefault(name, write(df, name)))
+    edges = [("a", "b"), ("b", "a"), ("a", "c"), ("b", "c"), ("a", "b"), ("c", "a"), ("d", "a"), ("a", "d"), ("e", "b"), ("e", "c"), ("e", "e")]
+    edges += [("x", "a"), (None, "a"), ("a", None), (None, None)]
+    links = spark.createDataFrame(edges, "person string, friend string")
+    got = {(r.person, r.friend): (r.common, r.n) for r in common_friends(links).collect()}
+    assert got == {("a", "b"): (["c"], 1), ("b", "a"): (["c"], 1), ("b", "c"): (["a"], 1), ("e", "b"): (["c"], 1)}
+    assert kept["friend-pairs"].filter("short = 'x' OR long = 'x'").count() == 0
+    kept.clear()
+    assert common_friends(links.limit(0)).count() == 0
+
+
 def test_visits_of_a_busy_visitor(spark):
     """Pauses just below, at and above the limit, across midnight, among repeated and empty requests."""
     rng = random.Random(6)
